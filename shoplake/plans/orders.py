@@ -46,8 +46,16 @@ def _ts(value) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def key_maxima(shop: Shop) -> DataFrame:
+    """One row: the largest customer, order and item ids (0 for empty tables)."""
+    return (_max_key(shop.customers, "customer_id", "_max_customer")
+            .crossJoin(_max_key(shop.shop_orders, "order_id", "_max_order"))
+            .crossJoin(_max_key(shop.order_items, "order_item_id", "_max_item")))
+
+
 def create_orders(shop: Shop, baskets: DataFrame | None = None,
-                  now: dt.datetime = DEFAULT_NOW) -> dict[str, DataFrame]:
+                  now: dt.datetime = DEFAULT_NOW,
+                  maxima: DataFrame | None = None) -> dict[str, DataFrame]:
     """Turn baskets into new customers, orders and items.
 
     Returns ``{"result", "customers", "shop_orders", "order_items"}``: the
@@ -55,11 +63,11 @@ def create_orders(shop: Shop, baskets: DataFrame | None = None,
     a customer gets a new one with its names; a given customer id is used and
     the names ignored. Every entry becomes an item with quantity 1 and the
     product's current name and price; the total is the sum of those prices.
+    ``maxima`` (see :func:`key_maxima`) gives the ids to continue after; by
+    default they are read from the shop.
     """
     baskets = baskets if baskets is not None else shop.baskets
-    maxima = (_max_key(shop.customers, "customer_id", "_max_customer")
-              .crossJoin(_max_key(shop.shop_orders, "order_id", "_max_order"))
-              .crossJoin(_max_key(shop.order_items, "order_item_id", "_max_item")))
+    maxima = maxima if maxima is not None else key_maxima(shop)
     sized = baskets.withColumn("item_count", F.size("product_ids").cast("int"))
     placed = with_running_total(with_position(sized, ["basket_id"], "_rank"),
                                 ["basket_id"], "item_count", "_items_before")
@@ -138,10 +146,10 @@ def generate_orders(shop: Shop, per_customer: int = DEMO_ORDERS_PER_CUSTOMER,
              .withColumn("order_id", F.col("_max_order") + F.col("_rank"))
              .withColumn("order_date", local_to_utc(wall, zone)))
 
-    slots = keyed.select("customer_id", "copy", "order_id", "_max_item", "_items_before",
-                         "_n_products",
-                         F.explode(F.sequence(F.lit(0), F.col("item_count") - 1)).alias("_slot"))
-    slots = slots.where(F.col("_slot") >= 0)
+    # sequence(0, -1) counts down, so empty baskets are excluded explicitly.
+    slots = keyed.where(F.col("item_count") > 0).select(
+        "customer_id", "copy", "order_id", "_max_item", "_items_before", "_n_products",
+        F.explode(F.sequence(F.lit(0), F.col("item_count") - 1)).alias("_slot"))
     slots = slots.withColumn("_idx", draw_int(seed, "product", F.col("_n_products"),
                                               "customer_id", "copy", "_slot"))
     indexed = with_position(shop.products.select("product_id", "name", "price"),
