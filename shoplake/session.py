@@ -8,11 +8,13 @@ are split by AQE's skew handling and small shuffle outputs are coalesced.
 Jobs that write tables or cut lineage use :func:`work_path`, which places
 everything under the folder the cluster names in ``spark.checkpoint.dir``
 (or ``shoplake.output.dir`` when set). That folder must be shared storage on
-a cluster; nothing here falls back to a machine-local temporary folder.
+a cluster, and a cluster session without it is refused. Only a local-mode
+session that names neither gets a fresh scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def _local_scratch(spark: SparkSession) -> None:
+    """Give a local-mode session that names no folders a scratch folder of its own."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            "no output folder: set spark.checkpoint.dir (or shoplake.output.dir) "
+            "to a folder on shared storage")
+    folder = tempfile.mkdtemp(prefix="shoplake-")
+    spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables the jobs write.
 
@@ -54,9 +66,8 @@ def output_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     folder = checkpoint_dir(spark)
     if not folder:
-        raise ValueError(
-            "no output folder: set shoplake.output.dir or spark.checkpoint.dir "
-            "to a folder on shared storage")
+        _local_scratch(spark)
+        folder = checkpoint_dir(spark)
     return folder.rstrip("/") + "/shoplake"
 
 
@@ -78,7 +89,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     if not checkpoint_dir(spark):
-        raise ValueError("spark.checkpoint.dir is not set")
+        _local_scratch(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint(eager=True)
