@@ -3,13 +3,14 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead, rows are range-partitioned by the sort order (``orderBy``), each row
 gets ``monotonically_increasing_id()`` (partition index in the upper bits,
-position inside the sorted partition in the lower 33 bits), the rows of each
-partition are counted, and a running sum over those few counts gives each
-partition its offset. The count table has one row per partition, so its
-broadcast has a proven bound.
+position inside the sorted partition in the lower 33 bits), and the ranked
+rows are checkpointed. The checkpoint fixes the partition layout, so the
+count per partition and the rows themselves can never disagree, even when
+an executor is lost and tasks are recomputed. A running sum over the few
+per-partition counts gives each partition its offset; that table has one
+row per partition, so its broadcast has a proven bound.
 
-The sort keys must be unique, so that a recomputed task (after a lost
-executor) puts every row in the same place.
+The sort keys must be unique, so that the order is total.
 """
 
 from __future__ import annotations
@@ -17,40 +18,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import cut_lineage
+
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
-def _partitioned(df: DataFrame, order_cols) -> DataFrame:
-    ranked = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
-    return ranked.withColumn("_part", F.shiftright("_mid", _LOW_BITS))
-
+def with_order_offsets(df: DataFrame, order_cols, position: str | None = "position",
+                       start: int = 1, weight: str | None = None,
+                       running: str | None = None) -> DataFrame:
+    """Add ``position`` (start, start + 1, ... in order) and/or ``running``.
 
-def _offsets(counts: DataFrame, value: str) -> DataFrame:
+    ``running`` is the sum of ``weight`` over all rows strictly before the
+    row in the order of ``order_cols``.
+    """
+    ranked = cut_lineage(
+        df.orderBy(*order_cols)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", _LOW_BITS)))
+    totals = [F.count(F.lit(1)).alias("_n")]
+    if running:
+        totals.append(F.sum(weight).alias("_w"))
+    counts = ranked.groupBy("_part").agg(*totals)
     # One row per Spark partition: a bounded table, safe in one task.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("_part", F.coalesce(F.sum(value).over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_row_offset"),
+        *([F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_weight_offset")]
+          if running else []))
+    out = ranked.join(F.broadcast(offsets), "_part")
+    if position:
+        out = out.withColumn(position, (F.col("_row_offset") + F.col("_mid").bitwiseAND(
+            F.lit(_LOW_MASK)) + F.lit(start)).cast("bigint"))
+    if running:
+        inside = (Window.partitionBy("_part").orderBy("_mid")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        out = out.withColumn(running, (F.col("_weight_offset") + F.coalesce(
+            F.sum(weight).over(inside), F.lit(0))).cast("bigint"))
+    return out.drop("_part", "_mid", "_row_offset", *(["_weight_offset"] if running else []))
 
 
 def with_position(df: DataFrame, order_cols, name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``: start, start + 1, ... in the order of ``order_cols`` (unique)."""
-    ranked = _partitioned(df, order_cols)
-    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = F.broadcast(_offsets(counts, "_n"))
-    out = ranked.join(offsets, "_part").withColumn(
-        name,
-        (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_MASK)) + F.lit(start)).cast("bigint"))
-    return out.drop("_part", "_mid", "_offset")
+    return with_order_offsets(df, order_cols, position=name, start=start)
 
 
 def with_running_total(df: DataFrame, order_cols, weight: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows strictly before, in order."""
-    ranked = _partitioned(df, order_cols)
-    counts = ranked.groupBy("_part").agg(F.sum(weight).alias("_w"))
-    offsets = F.broadcast(_offsets(counts, "_w"))
-    inside = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
-    out = (ranked
-           .withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-           .join(offsets, "_part")
-           .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")))
-    return out.drop("_part", "_mid", "_offset", "_local")
+    return with_order_offsets(df, order_cols, position=None, weight=weight, running=name)

@@ -133,9 +133,9 @@ def recommend_products(shop: Shop, top: int = 10) -> DataFrame:
                 .join(counts, "product_id", "left")
                 .select("product_id", F.coalesce("_buyers", F.lit(0)).alias("_buyers")))
     ranked = with_position(products, [F.col("_buyers").desc(), "product_id"], "_rank")
-    n_customers = buyers_total.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranked.crossJoin(F.broadcast(n_customers)).select(
-        "product_id", "_rank", (F.col("_buyers") / F.col("_n")).cast("double").alias("score"))
+    n_customers = buyers_total.select(F.count(F.lit(1))).scalar()
+    ranked = ranked.select(
+        "product_id", "_rank", (F.col("_buyers") / n_customers).cast("double").alias("score"))
 
     own = bought.join(shop.products.select("product_id"), "product_id", "left_semi")
     need = (buyers_total.join(own.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_b")),
@@ -235,13 +235,12 @@ def customer_segments(shop: Shop, buckets: int = 4, relative_error: float = 0.00
     the segment 'no_orders'.
     """
     orders = shop.shop_orders
-    last_day = orders.agg(F.max(F.to_date("order_date")).alias("_last"))
+    last_day = orders.select(F.max(F.to_date("order_date"))).scalar()
     per_customer = (orders.groupBy("customer_id")
                     .agg(F.max(F.to_date("order_date")).alias("_latest"),
                          F.count(F.lit(1)).alias("frequency"),
                          F.sum("order_total").alias("monetary"))
-                    .crossJoin(F.broadcast(last_day))
-                    .select("customer_id", F.datediff("_last", "_latest").alias("recency_days"),
+                    .select("customer_id", F.datediff(last_day, "_latest").alias("recency_days"),
                             "frequency", "monetary"))
     probabilities = [i / buckets for i in range(1, buckets)]
     cuts = per_customer.select(
@@ -294,10 +293,10 @@ def weekly_demand_forecast(shop: Shop, history_weeks: int = 12, horizon: int = 4
     weekly = (lines.join(orders, "order_id", "inner")
               .groupBy("product_id", "week_start")
               .agg(F.sum(F.col("quantity").cast("bigint")).alias("units")))
-    last_week = weekly.agg(F.max("week_start").alias("_last"))
+    last_week = weekly.select(F.max("week_start")).scalar()
     n = history_weeks
     # x = 0 .. n-1 for the weeks of the window, n-1 being the last week.
-    recent = (weekly.crossJoin(F.broadcast(last_week))
+    recent = (weekly.withColumn("_last", last_week)
               .withColumn("x", F.lit(n - 1) - F.datediff("_last", "week_start") / 7)
               .where(F.col("x") >= 0))
     sums = recent.groupBy("product_id", "_last").agg(

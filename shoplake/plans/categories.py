@@ -120,12 +120,11 @@ def categorize_products(shop: Shop) -> tuple[DataFrame, DataFrame]:
     so a rerun assigns the same ids.
     """
     matches = rule_links(shop)
-    base = shop.product_categories.agg(
-        F.coalesce(F.max("product_category_id"), F.lit(0)).alias("_base"))
+    base = shop.product_categories.select(
+        F.coalesce(F.max("product_category_id"), F.lit(0))).scalar()
     placed = with_position(matches, ["product_id", "rule_id", "category_id"], "_pos")
-    new_links = placed.crossJoin(F.broadcast(base)).select(
-        (F.col("_base") + F.col("_pos")).alias("product_category_id"),
-        "category_id", "product_id")
+    new_links = placed.select((base + F.col("_pos")).alias("product_category_id"),
+                              "category_id", "product_id")
     return matches, new_links
 
 

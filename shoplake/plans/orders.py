@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoplake import schema as S
 from shoplake.functions.draws import draw_int, uniform
 from shoplake.functions.timeutil import interpolate_time, local_to_utc
-from shoplake.operators.keys import with_position, with_running_total
+from shoplake.operators.keys import with_order_offsets, with_position
 from shoplake.operators.sets import replicate
 from shoplake.sources.tables import Shop, load, table_path, with_columns_of
 from shoplake.session import run_path
@@ -37,25 +37,25 @@ RESULT_COLUMNS = ["basket_id", "customer_id", "order_id", "order_date", "order_t
                   "order_status", "item_count"]
 
 
-def _max_key(df: DataFrame, key: str, alias: str) -> DataFrame:
-    """One-row frame with the largest ``key`` (0 for an empty table)."""
-    return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias(alias))
+def _max_key(df: DataFrame, key: str) -> F.Column:
+    """The largest ``key`` (0 for an empty table), as a scalar subquery."""
+    return df.select(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
 
 
 def _ts(value) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def key_maxima(shop: Shop) -> DataFrame:
-    """One row: the largest customer, order and item ids (0 for empty tables)."""
-    return (_max_key(shop.customers, "customer_id", "_max_customer")
-            .crossJoin(_max_key(shop.shop_orders, "order_id", "_max_order"))
-            .crossJoin(_max_key(shop.order_items, "order_item_id", "_max_item")))
+def key_maxima(shop: Shop) -> dict[str, F.Column]:
+    """The largest customer, order and item ids (0 for empty tables), as scalar columns."""
+    return {"customer": _max_key(shop.customers, "customer_id"),
+            "order": _max_key(shop.shop_orders, "order_id"),
+            "item": _max_key(shop.order_items, "order_item_id")}
 
 
 def create_orders(shop: Shop, baskets: DataFrame | None = None,
                   now: dt.datetime = DEFAULT_NOW,
-                  maxima: DataFrame | None = None) -> dict[str, DataFrame]:
+                  maxima: dict[str, F.Column] | None = None) -> dict[str, DataFrame]:
     """Turn baskets into new customers, orders and items.
 
     Returns ``{"result", "customers", "shop_orders", "order_items"}``: the
@@ -69,19 +69,18 @@ def create_orders(shop: Shop, baskets: DataFrame | None = None,
     baskets = baskets if baskets is not None else shop.baskets
     maxima = maxima if maxima is not None else key_maxima(shop)
     sized = baskets.withColumn("item_count", F.size("product_ids").cast("int"))
-    placed = with_running_total(with_position(sized, ["basket_id"], "_rank"),
-                                ["basket_id"], "item_count", "_items_before")
+    placed = with_order_offsets(sized, ["basket_id"], position="_rank",
+                                weight="item_count", running="_items_before")
 
     new_customers = with_position(
         baskets.where(F.col("customer_id").isNull()).select("basket_id", "first_name", "last_name"),
         ["basket_id"], "_crank")
     placed = (placed.drop("first_name", "last_name")
               .join(new_customers, "basket_id", "left")
-              .crossJoin(F.broadcast(maxima))
               .withColumn("customer_id", F.coalesce(
-                  F.col("customer_id"), F.col("_max_customer") + F.col("_crank")))
-              .withColumn("order_id", F.col("_max_order") + F.col("_rank"))
-              .withColumn("_first_item", F.col("_max_item") + F.col("_items_before") + 1))
+                  F.col("customer_id"), maxima["customer"] + F.col("_crank")))
+              .withColumn("order_id", maxima["order"] + F.col("_rank"))
+              .withColumn("_first_item", maxima["item"] + F.col("_items_before") + 1))
 
     entries = placed.select("basket_id", "order_id", "_first_item",
                             F.posexplode("product_ids").alias("_pos", "product_id"))
@@ -133,29 +132,28 @@ def generate_orders(shop: Shop, per_customer: int = DEMO_ORDERS_PER_CUSTOMER,
 
     Returns ``{"result", "shop_orders", "order_items"}``.
     """
-    maxima = (_max_key(shop.shop_orders, "order_id", "_max_order")
-              .crossJoin(_max_key(shop.order_items, "order_item_id", "_max_item"))
-              .crossJoin(shop.products.agg(F.count(F.lit(1)).alias("_n_products"))))
+    max_order = _max_key(shop.shop_orders, "order_id")
+    max_item = _max_key(shop.order_items, "order_item_id")
+    n_products = shop.products.select(F.count(F.lit(1))).scalar()
     orders = replicate(shop.customers.select("customer_id"), per_customer, "copy")
     orders = orders.withColumn(
         "item_count", draw_int(seed, "item_count", max_items + 1, "customer_id", "copy").cast("int"))
-    keyed = with_running_total(with_position(orders, ["customer_id", "copy"], "_rank"),
-                               ["customer_id", "copy"], "item_count", "_items_before")
+    keyed = with_order_offsets(orders, ["customer_id", "copy"], position="_rank",
+                               weight="item_count", running="_items_before")
     wall = interpolate_time(_ts(start), _ts(end), uniform(seed, "order_date", "customer_id", "copy"))
-    keyed = (keyed.crossJoin(F.broadcast(maxima))
-             .withColumn("order_id", F.col("_max_order") + F.col("_rank"))
+    keyed = (keyed.withColumn("order_id", max_order + F.col("_rank"))
              .withColumn("order_date", local_to_utc(wall, zone)))
 
     # sequence(0, -1) counts down, so empty baskets are excluded explicitly.
     slots = keyed.where(F.col("item_count") > 0).select(
-        "customer_id", "copy", "order_id", "_max_item", "_items_before", "_n_products",
+        "customer_id", "copy", "order_id", "_items_before",
         F.explode(F.sequence(F.lit(0), F.col("item_count") - 1)).alias("_slot"))
-    slots = slots.withColumn("_idx", draw_int(seed, "product", F.col("_n_products"),
+    slots = slots.withColumn("_idx", draw_int(seed, "product", n_products,
                                               "customer_id", "copy", "_slot"))
     indexed = with_position(shop.products.select("product_id", "name", "price"),
                             ["product_id"], "_idx", start=0)
     items = slots.join(indexed, "_idx", "inner").select(
-        (F.col("_max_item") + F.col("_items_before") + F.col("_slot") + 1).alias("order_item_id"),
+        (max_item + F.col("_items_before") + F.col("_slot") + 1).alias("order_item_id"),
         "order_id", "product_id", F.col("name").alias("product_name"), "price",
         F.lit(1).cast("int").alias("quantity"))
 

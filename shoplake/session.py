@@ -82,14 +82,16 @@ def run_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's reliable checkpoint folder.
+    """Write ``df`` as a table in the session's checkpoint folder and read it back.
 
-    Used between rounds of iterative jobs so that a lost executor recomputes
-    from the last checkpoint rather than from the start.
+    The result depends only on the written files, so a lost executor
+    recomputes from them rather than from the start, and nondeterministic
+    columns (row ids after a sort) keep their values. A written table is
+    computed once; an RDD checkpoint would compute its input twice.
     """
     spark = df.sparkSession
     if not checkpoint_dir(spark):
         _local_scratch(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/shoplake-tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
