@@ -73,7 +73,7 @@ def merge_new_lines(spark: SparkSession, table: str, new_items: DataFrame,
     touched = dated.select("month_number").distinct()
     stored = _read(spark, table + "/lines", LINE_SCHEMA).join(touched, "month_number", "left_semi")
     merged = cut_lineage(stored.select(*LINE_SCHEMA.names).unionByName(dated)
-                         .dropDuplicates(["month_number", "order_item_id"]))
+                         .dropDuplicates())
     daily = daily_sales(merged).select(*DAILY_SCHEMA.names)
     (daily.hint("rebalance", "month_number")
      .write.mode("overwrite").partitionBy("month_number").parquet(table + "/daily"))

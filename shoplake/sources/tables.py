@@ -96,17 +96,24 @@ def load(spark: SparkSession, path: str) -> Shop:
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Item lines with delivered-twice copies removed.
 
-    A copy is identical in every column, so the key ``(order_id,
-    order_item_id)`` identifies a line. Keeping ``order_id`` in the key lets
-    the de-duplication share the hash partitioning of a join on ``order_id``
-    instead of shuffling the items a second time.
+    A copy is identical in every column, so removing whole-row repeats keeps
+    one row per ``order_item_id``. Grouping on the whole row is a plain hash
+    aggregate; keeping a subset of columns would need ``first()`` aggregates,
+    which Spark runs as a sort-based aggregate for string columns. The frame
+    must keep ``order_item_id``. After a join on ``order_id`` the rows are
+    already hash-partitioned by it, which satisfies the aggregate, so no
+    further shuffle is needed.
     """
-    return items.dropDuplicates(["order_id", "order_item_id"])
+    if "order_item_id" not in items.columns:
+        raise ValueError("distinct_lines needs the order_item_id column")
+    return items.dropDuplicates()
 
 
 def distinct_updates(updates: DataFrame) -> DataFrame:
     """Change-feed rows with identical repeats removed (one row per update_id)."""
-    return updates.dropDuplicates(["order_id", "update_id"])
+    if "update_id" not in updates.columns:
+        raise ValueError("distinct_updates needs the update_id column")
+    return updates.dropDuplicates()
 
 
 def with_columns_of(df: DataFrame, schema) -> DataFrame:
