@@ -26,36 +26,41 @@ _LOW_MASK = (1 << _LOW_BITS) - 1
 
 def with_order_offsets(df: DataFrame, order_cols, position: str | None = "position",
                        start: int = 1, weight: str | None = None,
-                       running: str | None = None) -> DataFrame:
-    """Add ``position`` (start, start + 1, ... in order) and/or ``running``.
+                       running: str | None = None,
+                       totals: dict[str, str] | None = None) -> DataFrame:
+    """Add ``position`` (start, start + 1, ... in order) and running totals.
 
     ``running`` is the sum of ``weight`` over all rows strictly before the
-    row in the order of ``order_cols``.
+    row in the order of ``order_cols``; ``totals`` maps more output names to
+    weight columns in the same way. All come from one sort.
     """
+    sums = dict(totals or {})
+    if running:
+        sums[running] = weight
     ranked = cut_lineage(
         df.orderBy(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOW_BITS)))
-    totals = [F.count(F.lit(1)).alias("_n")]
-    if running:
-        totals.append(F.sum(weight).alias("_w"))
-    counts = ranked.groupBy("_part").agg(*totals)
+    names = {out: f"_w{i}" for i, out in enumerate(sums)}
+    counts = ranked.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(sums[out]).alias(names[out]) for out in sums])
     # One row per Spark partition: a bounded table, safe in one task.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_row_offset"),
-        *([F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_weight_offset")]
-          if running else []))
+        *[F.coalesce(F.sum(names[out]).over(before), F.lit(0)).alias(names[out] + "_offset")
+          for out in sums])
     out = ranked.join(F.broadcast(offsets), "_part")
     if position:
         out = out.withColumn(position, (F.col("_row_offset") + F.col("_mid").bitwiseAND(
             F.lit(_LOW_MASK)) + F.lit(start)).cast("bigint"))
-    if running:
-        inside = (Window.partitionBy("_part").orderBy("_mid")
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        out = out.withColumn(running, (F.col("_weight_offset") + F.coalesce(
-            F.sum(weight).over(inside), F.lit(0))).cast("bigint"))
-    return out.drop("_part", "_mid", "_row_offset", *(["_weight_offset"] if running else []))
+    inside = (Window.partitionBy("_part").orderBy("_mid")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    for name, column in sums.items():
+        out = out.withColumn(name, (F.col(names[name] + "_offset") + F.coalesce(
+            F.sum(column).over(inside), F.lit(0))).cast("bigint"))
+    return out.drop("_part", "_mid", "_row_offset", *[names[n] + "_offset" for n in sums])
 
 
 def with_position(df: DataFrame, order_cols, name: str = "position", start: int = 1) -> DataFrame:

@@ -68,15 +68,15 @@ def create_orders(shop: Shop, baskets: DataFrame | None = None,
     """
     baskets = baskets if baskets is not None else shop.baskets
     maxima = maxima if maxima is not None else key_maxima(shop)
-    sized = baskets.withColumn("item_count", F.size("product_ids").cast("int"))
+    sized = (baskets.withColumn("item_count", F.size("product_ids").cast("int"))
+             .withColumn("_is_new", F.col("customer_id").isNull().cast("int")))
+    # One sort gives the basket's rank, the items of earlier baskets and the
+    # new customers of earlier baskets.
     placed = with_order_offsets(sized, ["basket_id"], position="_rank",
-                                weight="item_count", running="_items_before")
-
-    new_customers = with_position(
-        baskets.where(F.col("customer_id").isNull()).select("basket_id", "first_name", "last_name"),
-        ["basket_id"], "_crank")
-    placed = (placed.drop("first_name", "last_name")
-              .join(new_customers, "basket_id", "left")
+                                totals={"_items_before": "item_count",
+                                        "_new_before": "_is_new"})
+    placed = (placed
+              .withColumn("_crank", F.when(F.col("_is_new") == 1, F.col("_new_before") + 1))
               .withColumn("customer_id", F.coalesce(
                   F.col("customer_id"), maxima["customer"] + F.col("_crank")))
               .withColumn("order_id", maxima["order"] + F.col("_rank"))
