@@ -26,6 +26,7 @@ from shoplake.functions.labels import money_text
 from shoplake.functions.periods import INTERVALS, period_number, week_number
 from shoplake.operators.filters import date_range_condition, parse_report_date
 from shoplake.operators.keys import with_position
+from shoplake.sources.sinks import write_documents
 from shoplake.sources.tables import Shop, distinct_lines, load
 from shoplake.session import run_path
 
@@ -200,11 +201,6 @@ def order_period_keys(shop: Shop) -> DataFrame:
         period_number("order_date", "month").alias("month_number"))
 
 
-def write_json_documents(df: DataFrame, path: str, column: str = "document") -> None:
-    """Write one document per line as text files (the documents are already JSON)."""
-    df.select(column).write.mode("overwrite").text(path)
-
-
 # Jobs over a stored shop: (spark, path) -> DataFrame.
 
 def product_sales_by_day_job(spark: SparkSession, path: str,
@@ -258,7 +254,7 @@ def sales_report_json_job(spark: SparkSession, path: str, start=DEFAULT_START,
     key = f"{interval}_number"
     docs = sales_report_json(load(spark, path), start, end, interval)
     output = output or run_path(spark, "sales_report_json")
-    docs.write.mode("overwrite").partitionBy(key).text(output)
+    write_documents(docs, output, partition_by=key)
     return (spark.read.text(output)
             .select(F.col(key).cast("bigint").alias(key), F.col("value").alias("document")))
 
@@ -274,7 +270,7 @@ def sales_json_export_job(spark: SparkSession, path: str, output: str | None = N
     """
     docs = sales_json_lines(load(spark, path), "month")
     output = output or run_path(spark, "sales_json_export")
-    docs.select("document").write.mode("overwrite").text(output)
+    write_documents(docs, output)
     lines = spark.read.text(output).select(F.col("value").alias("document"))
     keys = F.from_json("document", _EXPORT_KEYS)
     return lines.select(keys["product_id"].alias("product_id"),

@@ -178,3 +178,27 @@ def test_rule_links(shop, spark):
     assert matches == [(2, 4, 2), (3, 4, 2), (4, 2, 3), (4, 3, 2), (4, 4, 2)]
     _, links = categories.categorize_products(shop)
     assert sorted(r[0] for r in rows(links)) == [7, 8, 9, 10, 11]
+
+
+def test_append_rows_fills_keys_and_defaults(shop, spark):
+    from shoplake.operators.mutations import append_rows
+    new = spark.createDataFrame([("Webcam", None), ("Cable", D("5.00"))], "name string, price decimal(10,2)")
+    grown, added = append_rows(shop, "products", new, ["name"])
+    assert rows(added, ["product_id"]) == [(5, "Cable", D("5.00")), (6, "Webcam", D("0.00"))]
+    assert grown.products.count() == 6
+    new_orders = spark.createDataFrame([(4, D("10.00"))], "customer_id bigint, order_total decimal(10,2)")
+    _, added = append_rows(shop, "shop_orders", new_orders, ["customer_id"],
+                           now=dt.datetime(2026, 11, 1))
+    assert rows(added) == [(8, 4, dt.datetime(2026, 11, 1), D("10.00"), 1)]
+
+
+def test_update_rows_by_key(shop, spark):
+    from shoplake.operators.mutations import RepeatedKeys, update_rows
+    changes = spark.createDataFrame([(4, dt.datetime(2017, 12, 30)), (99, dt.datetime(2020, 1, 1))],
+                                    "order_id bigint, order_date timestamp_ntz")
+    updated = dict((r[0], r[2]) for r in rows(update_rows(shop.shop_orders, changes, "order_id")))
+    assert updated[4] == dt.datetime(2017, 12, 30) and updated[5] == dt.datetime(2018, 1, 1)
+    assert len(updated) == 7
+    twice = changes.unionByName(changes)
+    with pytest.raises(RepeatedKeys):
+        update_rows(shop.shop_orders, twice, "order_id")
