@@ -20,7 +20,7 @@ from shoplake.functions.timeutil import interpolate_time, local_to_utc
 from shoplake.operators.keys import with_order_offsets, with_position
 from shoplake.operators.sets import replicate
 from shoplake.sources.tables import Shop, load, table_path, with_columns_of
-from shoplake.session import run_path
+from shoplake.session import cut_lineage, run_path
 
 # Creation time used by the standard order-creation run.
 DEFAULT_NOW = dt.datetime(2026, 11, 1)
@@ -85,10 +85,11 @@ def create_orders(shop: Shop, baskets: DataFrame | None = None,
     entries = placed.select("basket_id", "order_id", "_first_item",
                             F.posexplode("product_ids").alias("_pos", "product_id"))
     products = shop.products.select("product_id", F.col("name").alias("product_name"), "price")
-    items = entries.join(products, "product_id", "inner").select(
+    # Written once: both the items table and the order totals read it.
+    items = cut_lineage(entries.join(products, "product_id", "inner").select(
         (F.col("_first_item") + F.col("_pos")).alias("order_item_id"),
         "order_id", "product_id", "product_name", "price",
-        F.lit(1).cast("int").alias("quantity"), "basket_id")
+        F.lit(1).cast("int").alias("quantity"), "basket_id"))
 
     totals = items.groupBy("basket_id").agg(F.sum("price").alias("_total"))
     result = (placed.join(totals, "basket_id", "left")
@@ -107,13 +108,26 @@ def create_orders(shop: Shop, baskets: DataFrame | None = None,
 
 
 def write_new_rows(parts: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Write each table's new rows under ``output`` (overwrite: reruns are idempotent)."""
+    """Write each table's new rows under ``output`` (overwrite: reruns are idempotent).
+
+    The per-order result is written first and the new orders table is taken
+    from it, so the orders are computed once.
+    """
     spark = next(iter(parts.values())).sparkSession
     written = {}
-    for name, df in parts.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         location = table_path(output, name)
         df.write.mode("overwrite").parquet(location)
-        written[name] = spark.read.schema(df.schema).parquet(location)
+        return spark.read.schema(df.schema).parquet(location)
+
+    written["result"] = write("result", parts["result"])
+    for name, df in parts.items():
+        if name == "result":
+            continue
+        if name == "shop_orders":
+            df = with_columns_of(written["result"], S.SHOP_ORDERS)
+        written[name] = write(name, df)
     return written
 
 
@@ -152,10 +166,11 @@ def generate_orders(shop: Shop, per_customer: int = DEMO_ORDERS_PER_CUSTOMER,
                                               "customer_id", "copy", "_slot"))
     indexed = with_position(shop.products.select("product_id", "name", "price"),
                             ["product_id"], "_idx", start=0)
-    items = slots.join(indexed, "_idx", "inner").select(
+    # Written once: both the items table and the order totals read it.
+    items = cut_lineage(slots.join(indexed, "_idx", "inner").select(
         (max_item + F.col("_items_before") + F.col("_slot") + 1).alias("order_item_id"),
         "order_id", "product_id", F.col("name").alias("product_name"), "price",
-        F.lit(1).cast("int").alias("quantity"))
+        F.lit(1).cast("int").alias("quantity")))
 
     totals = items.groupBy("order_id").agg(F.sum("price").alias("_total"))
     result = (keyed.join(totals, "order_id", "left")
