@@ -115,6 +115,9 @@ def product_pairs_bought_together(shop: Shop, min_orders: int = 20) -> DataFrame
 
 # Recommendations ------------------------------------------------------------
 
+# Popularity ranks joined by broadcast: at most this many product rows.
+BROADCAST_RANKS = 10_000
+
 def recommend_products(shop: Shop, top: int = 10) -> DataFrame:
     """Ten products per buying customer, most-bought first, excluding their own purchases.
 
@@ -142,7 +145,15 @@ def recommend_products(shop: Shop, top: int = 10) -> DataFrame:
                               "customer_id", "left")
             .select("customer_id", (F.lit(top) + F.coalesce("_b", F.lit(0))).alias("_need")))
     wanted = need.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("_need"))).alias("_rank"))
-    candidates = (wanted.join(ranked, "_rank", "inner")
+    # Every customer needs the first ranks, so those keys are as hot as the
+    # customer count. Ranks up to BROADCAST_RANKS (a table of bounded size)
+    # are broadcast; only customers who bought more than that reach further
+    # ranks, through an ordinary shuffle join.
+    head = wanted.where(F.col("_rank") <= BROADCAST_RANKS).join(
+        F.broadcast(ranked.where(F.col("_rank") <= BROADCAST_RANKS)), "_rank", "inner")
+    tail = wanted.where(F.col("_rank") > BROADCAST_RANKS).join(
+        ranked.where(F.col("_rank") > BROADCAST_RANKS), "_rank", "inner")
+    candidates = (head.unionByName(tail)
                   .join(own, ["customer_id", "product_id"], "left_anti"))
     order = Window.partitionBy("customer_id").orderBy("_rank")
     return (candidates.withColumn("rank", F.row_number().over(order).cast("int"))

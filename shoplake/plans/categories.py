@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.periods import month_number
-from shoplake.operators.filters import match_condition
 from shoplake.operators.joins import (bounded_broadcast, category_links,
                                       product_category_pairs, purchase_lines,
                                       uncategorized_products)
@@ -128,11 +127,6 @@ def categorize_products(shop: Shop) -> tuple[DataFrame, DataFrame]:
     return matches, new_links
 
 
-def match_rule_products(shop: Shop, name_contains=None, price_below=None) -> DataFrame:
-    """Products matching one rule's conditions."""
-    return shop.products.where(match_condition("name", "price", name_contains, price_below))
-
-
 # Jobs over a stored shop: (spark, path) -> DataFrame.
 
 def purchases_by_category_job(spark: SparkSession, path: str) -> DataFrame:

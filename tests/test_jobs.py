@@ -175,3 +175,10 @@ def test_category_prediction_held_out(spark, odd_dir):
     categories = load(spark, odd_dir).categories
     assert predictions.join(categories, "category_id", "left_anti").count() == 0
     assert predictions.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_recommendations_do_not_depend_on_the_broadcast_cut(spark, odd_dir, monkeypatch):
+    shop = load(spark, odd_dir)
+    wide = _rows(analytics.recommend_products(shop))
+    monkeypatch.setattr(analytics, "BROADCAST_RANKS", 3)
+    assert _rows(analytics.recommend_products(shop)) == wide
