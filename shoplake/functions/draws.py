@@ -1,4 +1,4 @@
-"""Repeatable random draws and JSON helpers.
+"""Repeatable random draws.
 
 ``uniform`` derives a number in [0, 1) from a hash of the seed, a row key and
 a purpose string. Unlike ``rand(seed)`` it does not depend on how rows are
@@ -27,8 +27,3 @@ def draw_int(seed: int, purpose: str, upper, *keys) -> Column:
     """A uniform integer in [0, upper)."""
     upper = F.lit(upper) if isinstance(upper, int) else upper
     return F.floor(uniform(seed, purpose, *keys) * upper).cast("bigint")
-
-
-def json_object(*cols: Column) -> Column:
-    """A compact JSON object of the given (aliased) columns, nulls kept as null."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

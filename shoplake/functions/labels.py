@@ -1,4 +1,4 @@
-"""Display labels and text forms used by the order history."""
+"""Display labels, text forms and JSON objects used by the documents."""
 
 from __future__ import annotations
 
@@ -43,3 +43,8 @@ def order_date_text(t) -> Column:
 def money_text(c) -> Column:
     """A decimal(10,2) or decimal(20,2) as its plain two-decimal text."""
     return _col(c).cast("string")
+
+
+def json_object(*cols: Column) -> Column:
+    """A compact JSON object of the given (aliased) columns, nulls kept as null."""
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.draws import json_object
-from shoplake.functions.labels import money_text, order_date_text, status_label
+from shoplake.functions.labels import json_object, money_text, order_date_text, status_label
 from shoplake.functions.periods import month_number
 from shoplake.functions.timeutil import local_to_utc
 from shoplake.operators import filters, joins

@@ -21,8 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.draws import json_object
-from shoplake.functions.labels import money_text
+from shoplake.functions.labels import json_object, money_text
 from shoplake.functions.periods import INTERVALS, period_number, week_number
 from shoplake.operators.filters import date_range_condition, parse_report_date
 from shoplake.operators.keys import with_position
