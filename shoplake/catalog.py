@@ -85,4 +85,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weekly_demand_forecast": analytics.weekly_demand_forecast_job,
     "sales_by_day_incremental": incremental.sales_by_day_incremental_job,
     "jdbc_round_trip": maintenance.jdbc_round_trip_job,
+    "repeat_purchase_rate": analytics.repeat_purchase_rate_job,
+    "basket_size_by_month": analytics.basket_size_by_month_job,
 }

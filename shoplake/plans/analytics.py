@@ -369,3 +369,65 @@ def customer_segments_job(spark: SparkSession, path: str) -> DataFrame:
 
 def weekly_demand_forecast_job(spark: SparkSession, path: str) -> DataFrame:
     return weekly_demand_forecast(load(spark, path))
+
+
+# Retention and basket size ----------------------------------------------------
+
+REPEAT_WINDOWS_DAYS = (30, 90, 365)
+
+
+def repeat_purchase_rate(shop: Shop, windows=REPEAT_WINDOWS_DAYS) -> DataFrame:
+    """Per month of a customer's first order: how many ordered again within N days.
+
+    Customers are the customer ids found in the orders. A customer's first order is the earliest by (order_date, order_id), and
+    the second the next one in that order; the customer returned within N
+    days when the second order is placed at most N days after the first.
+    Both orders come from aggregates (a minimum, then a minimum above it),
+    so a customer with many orders is never gathered into one list.
+    """
+    orders = shop.shop_orders.select("customer_id", "order_id", "order_date")
+    key = F.struct("order_date", "order_id")
+    first = orders.groupBy("customer_id").agg(F.min(key).alias("_first"))
+    second = (orders.join(first, "customer_id", "inner")
+              .where(key > F.col("_first"))
+              .groupBy("customer_id").agg(F.min(key).alias("_second")))
+    per_customer = first.join(second, "customer_id", "left").select(
+        month_number(F.col("_first.order_date")).alias("cohort_month"),
+        (F.unix_micros(F.col("_second.order_date").cast("timestamp"))
+         - F.unix_micros(F.col("_first.order_date").cast("timestamp"))).alias("_gap"))
+    counts = [F.count(F.lit(1)).alias("customers")]
+    for days in windows:
+        within = F.col("_gap") <= F.lit(days * 86_400_000_000)
+        counts.append(F.count(F.when(within, F.lit(1))).alias(f"repeat_{days}d"))
+    return per_customer.groupBy("cohort_month").agg(*counts)
+
+
+def basket_size_by_month(shop: Shop) -> DataFrame:
+    """Orders with items per month: orders, distinct lines, units, products per order.
+
+    Counts use distinct item lines; an order counts in the month of its
+    order_date. products_per_order is the mean number of distinct products
+    per order.
+    """
+    lines = distinct_lines(shop.order_items.select("order_item_id", "order_id", "product_id",
+                                                   "quantity"))
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("_units"),
+        F.countDistinct("product_id").alias("_products"))
+    dated = per_order.join(
+        shop.shop_orders.select("order_id", month_number("order_date").alias("month_number")),
+        "order_id", "inner")
+    return dated.groupBy("month_number").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_units").alias("units"),
+        (F.sum("_products") / F.count(F.lit(1))).alias("products_per_order"))
+
+
+def repeat_purchase_rate_job(spark: SparkSession, path: str) -> DataFrame:
+    return repeat_purchase_rate(load(spark, path))
+
+
+def basket_size_by_month_job(spark: SparkSession, path: str) -> DataFrame:
+    return basket_size_by_month(load(spark, path))

@@ -23,7 +23,7 @@ PLANNED = [
     "order_total_drift", "check_constraints", "order_history_lookup", "interpolate_time",
     "approx_buyers_per_product_month", "approx_buyers_by_category",
     "approx_order_total_quantiles", "recommend_products", "customer_segments",
-    "weekly_demand_forecast",
+    "weekly_demand_forecast", "repeat_purchase_rate", "basket_size_by_month",
 ]
 
 
