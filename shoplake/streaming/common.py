@@ -30,10 +30,16 @@ from shoplake.session import configure
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Commit only each batch's changes to the state, not full snapshots every time.
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     configure(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    if spark.conf.get(CHANGELOG, "false") != "true":
+        spark.conf.set(CHANGELOG, "true")
     return spark
 
 
