@@ -182,3 +182,13 @@ def test_recommendations_do_not_depend_on_the_broadcast_cut(spark, odd_dir, monk
     wide = _rows(analytics.recommend_products(shop))
     monkeypatch.setattr(analytics, "BROADCAST_RANKS", 3)
     assert _rows(analytics.recommend_products(shop)) == wide
+
+
+def test_jdbc_round_trip_loses_nothing(spark, small_dir):
+    # In-memory embedded database inside this JVM; no server or port is opened.
+    report = {r.table_name: r for r in maintenance.jdbc_round_trip_job(spark, small_dir).collect()}
+    assert set(report) == set(S.CORE_TABLES)
+    for row in report.values():
+        assert row.rows_written == row.rows_read
+        assert row.missing_rows == 0 and row.extra_rows == 0
+        assert row.read_partitions > 1
