@@ -360,7 +360,7 @@ def predict_product_categories_job(spark: SparkSession, path: str,
     output = output or run_path(spark, "predict_product_categories")
     accuracy.write.mode("overwrite").parquet(output + "/held_out_accuracy")
     predictions.write.mode("overwrite").parquet(output + "/predictions")
-    return spark.read.parquet(output + "/predictions")
+    return spark.read.schema(predictions.schema).parquet(output + "/predictions")
 
 
 def customer_segments_job(spark: SparkSession, path: str) -> DataFrame:

@@ -254,8 +254,11 @@ def sales_report_json_job(spark: SparkSession, path: str, start=DEFAULT_START,
     docs = sales_report_json(load(spark, path), start, end, interval)
     output = output or run_path(spark, "sales_report_json")
     write_documents(docs, output, partition_by=key)
-    return (spark.read.text(output)
-            .select(F.col(key).cast("bigint").alias(key), F.col("value").alias("document")))
+    lines = spark.read.text(output)
+    if key not in lines.columns:
+        # No period had sales, so no period folder was written.
+        return spark.createDataFrame([], f"{key} BIGINT, document STRING")
+    return lines.select(F.col(key).cast("bigint").alias(key), F.col("value").alias("document"))
 
 
 _EXPORT_KEYS = "product_id BIGINT, productName STRING, month_number BIGINT"

@@ -202,3 +202,8 @@ def test_update_rows_by_key(shop, spark):
     twice = changes.unionByName(changes)
     with pytest.raises(RepeatedKeys):
         update_rows(shop.shop_orders, twice, "order_id")
+
+
+def test_empty_report_writes_and_reads_back(spark, small_dir):
+    df = sales.sales_report_json_job(spark, small_dir, start="01-02-2030", end="01-01-2030")
+    assert df.columns == ["week_number", "document"] and df.count() == 0
