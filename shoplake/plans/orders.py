@@ -150,8 +150,11 @@ def generate_orders(shop: Shop, per_customer: int = DEMO_ORDERS_PER_CUSTOMER,
     max_item = _max_key(shop.order_items, "order_item_id")
     n_products = shop.products.select(F.count(F.lit(1))).scalar()
     orders = replicate(shop.customers.select("customer_id"), per_customer, "copy")
+    # With no products to draw from, every basket is empty.
     orders = orders.withColumn(
-        "item_count", draw_int(seed, "item_count", max_items + 1, "customer_id", "copy").cast("int"))
+        "item_count", F.when(n_products > 0, draw_int(seed, "item_count", max_items + 1,
+                                                      "customer_id", "copy"))
+        .otherwise(F.lit(0)).cast("int"))
     keyed = with_order_offsets(orders, ["customer_id", "copy"], position="_rank",
                                weight="item_count", running="_items_before")
     wall = interpolate_time(_ts(start), _ts(end), uniform(seed, "order_date", "customer_id", "copy"))
