@@ -20,12 +20,13 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.periods import month_number, week_number
 from shoplake.operators.joins import category_links
 from shoplake.operators.keys import with_position
+from shoplake.operators.sets import top_per_group
 from shoplake.sources.tables import Shop, distinct_lines, load
 from shoplake.session import run_path
 
@@ -155,10 +156,11 @@ def recommend_products(shop: Shop, top: int = 10) -> DataFrame:
         ranked.where(F.col("_rank") > BROADCAST_RANKS), "_rank", "inner")
     candidates = (head.unionByName(tail)
                   .join(own, ["customer_id", "product_id"], "left_anti"))
-    order = Window.partitionBy("customer_id").orderBy("_rank")
-    return (candidates.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= top)
-            .select("customer_id", "rank", "product_id", "score"))
+    # Ranks are unique, so row numbers over them are exact; ranking in hashed
+    # parts first keeps a customer with many candidates out of one task.
+    best = top_per_group(candidates, ["customer_id"], ["_rank"], top, spread_by=["product_id"],
+                         ties=False)
+    return best.select("customer_id", "rank", "product_id", "score")
 
 
 # Category prediction ---------------------------------------------------------

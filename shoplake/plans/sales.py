@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.labels import json_object, money_text
 from shoplake.functions.periods import INTERVALS, period_number, week_number
 from shoplake.operators.filters import date_range_condition, parse_report_date
 from shoplake.operators.keys import with_position
+from shoplake.operators.sets import top_per_group
 from shoplake.sources.sinks import write_documents
 from shoplake.sources.tables import Shop, distinct_lines, load
 from shoplake.session import run_path
@@ -128,7 +129,7 @@ def _result_struct(key: str):
         F.col("quantity_sold").cast("string").alias("quantity_sold"))
 
 
-def _iso_minute(value: dt.datetime) -> str:
+def _iso_seconds(value: dt.datetime) -> str:
     return value.strftime("%Y-%m-%dT%H:%M:%S")
 
 
@@ -147,8 +148,8 @@ def sales_report_json(shop: Shop, start, end, interval: str = "week",
     report = product_sales(shop, start, end, interval)
     parameters = F.struct(
         F.lit(interval).alias("interval"),
-        F.lit(_iso_minute(lo)).alias("startdate"),
-        F.lit(_iso_minute(hi)).alias("enddate"))
+        F.lit(_iso_seconds(lo)).alias("startdate"),
+        F.lit(_iso_seconds(hi)).alias("enddate"))
     # Sorting an array of structs orders by fields in turn, nulls first.
     row = F.struct(F.col("product_id").alias("k1"),
                    F.col("product_name").alias("k2"),
@@ -180,15 +181,15 @@ def top_products_by_week(shop: Shop, start, end, top: int = 10) -> DataFrame:
     """The ``top`` products by revenue in each week of a range, ties kept.
 
     rank = 1 + number of products with strictly greater revenue that week.
-    The window is partitioned by week, so each task ranks one week's
-    products, never the whole report.
+    Products are ranked within hashed parts of each week first, so no task
+    ranks a whole week's products (see ``top_per_group``).
     """
     lines = dated_lines(shop, start, end).select(
         week_number("order_date").alias("week_number"), "product_id", "price")
     revenue = lines.groupBy("week_number", "product_id").agg(F.sum("price").alias("revenue"))
-    by_week = Window.partitionBy("week_number").orderBy(F.col("revenue").desc())
-    ranked = revenue.withColumn("rank", F.rank().over(by_week).cast("int"))
-    return ranked.where(F.col("rank") <= top).select("week_number", "product_id", "revenue", "rank")
+    ranked = top_per_group(revenue, ["week_number"], [F.col("revenue").desc()], top,
+                           spread_by=["product_id"])
+    return ranked.select("week_number", "product_id", "revenue", "rank")
 
 
 def order_period_keys(shop: Shop) -> DataFrame:

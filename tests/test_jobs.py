@@ -192,3 +192,24 @@ def test_jdbc_round_trip_loses_nothing(spark, small_dir):
         assert row.rows_written == row.rows_read
         assert row.missing_rows == 0 and row.extra_rows == 0
         assert row.read_partitions > 1
+
+
+def test_top_per_group_matches_a_full_ranking(spark):
+    from pyspark.sql import Window
+
+    from shoplake.operators.sets import top_per_group
+    # Made-up scores: one hot group holds most rows, values repeat to force ties.
+    rows = [(0 if i % 5 else 1 + i % 3, i, (i * 37) % 23) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, item int, score int")
+    order = [F.col("score").desc()]
+    full = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(*order)))
+    expected = _rows(full.where(F.col("rank") <= 10))
+    got = _rows(top_per_group(df, ["g"], order, 10, spread_by=["item"], buckets=7)
+                .select("g", "item", "score", "rank"))
+    assert got == expected
+    unique = [F.col("score").desc(), "item"]
+    full = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*unique)))
+    expected = _rows(full.where(F.col("rank") <= 10))
+    got = _rows(top_per_group(df, ["g"], unique, 10, spread_by=["item"], ties=False, buckets=7)
+                .select("g", "item", "score", "rank"))
+    assert got == expected
