@@ -213,3 +213,65 @@ def test_top_per_group_matches_a_full_ranking(spark):
     got = _rows(top_per_group(df, ["g"], unique, 10, spread_by=["item"], ties=False, buckets=7)
                 .select("g", "item", "score", "rank"))
     assert got == expected
+
+
+def test_buyers_per_product_month_within_error(spark, odd_dir):
+    shop = load(spark, odd_dir)
+    lines = shop.order_items.join(shop.shop_orders, "order_id")
+    exact = {(r[0], r[1]): r[2] for r in lines.groupBy(
+        "product_id", (F.year("order_date") * 100 + F.month("order_date")).alias("m"))
+        .agg(F.countDistinct("customer_id")).collect()}
+    approx = {(r.product_id, r.month_number): r.buyers
+              for r in analytics.approx_buyers_per_product_month(shop).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_recommendations_reach_the_popularity_baseline(spark, odd_dir):
+    from pyspark.sql import Window
+    shop = load(spark, odd_dir)
+    with_items = shop.shop_orders.join(shop.order_items.select("order_id").distinct(), "order_id",
+                                       "left_semi")
+    latest = Window.partitionBy("customer_id").orderBy(F.col("order_date").desc(),
+                                                       F.col("order_id").desc())
+    last = (with_items.withColumn("_k", F.row_number().over(latest)).where(F.col("_k") == 1)
+            .select("customer_id", "order_id"))
+    train = shop.replace(order_items=shop.order_items.join(last, "order_id", "left_anti"))
+    held = (shop.order_items.join(last, "order_id").select("customer_id", "product_id")
+            .distinct())
+    recs = analytics.recommend_products(train)
+    # Compare on customers who still bought something in the training data:
+    # the others have no purchase history, so they get no recommendations.
+    last = last.join(recs.select("customer_id").distinct(), "customer_id", "left_semi")
+
+    def hit_rate(picks):
+        hits = (picks.join(last, "customer_id", "left_semi")
+                .join(held, ["customer_id", "product_id"]).select("customer_id").distinct())
+        return hits.count() / last.count()
+
+    bought = (train.order_items.join(train.shop_orders, "order_id")
+              .select("customer_id", "product_id").distinct())
+    popular = (bought.groupBy("product_id").count()
+               .join(train.products.select("product_id"), "product_id"))
+    candidates = (last.select("customer_id").crossJoin(popular)
+                  .join(bought, ["customer_id", "product_id"], "left_anti"))
+    order = Window.partitionBy("customer_id").orderBy(F.col("count").desc(), "product_id")
+    baseline = candidates.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= 10)
+    assert hit_rate(recs) >= hit_rate(baseline)
+
+
+def test_segments_and_forecast_properties(spark, odd_dir):
+    shop = load(spark, odd_dir)
+    segments = analytics.customer_segments(shop)
+    assert segments.count() == shop.customers.count()
+    assert segments.select("customer_id").distinct().count() == shop.customers.count()
+    scored = segments.where(F.col("segment") != "no_orders")
+    for col in ("recency_score", "frequency_score", "monetary_score"):
+        assert scored.where((F.col(col) < 1) | (F.col(col) > 4)).count() == 0
+    no_orders = segments.where(F.col("segment") == "no_orders").join(
+        shop.shop_orders, "customer_id", "left_semi").count()
+    assert no_orders == 0
+    forecast = analytics.weekly_demand_forecast(shop)
+    assert forecast.where(F.col("forecast_units") < 0).count() == 0
+    per_product = forecast.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    assert per_product.where(F.col("n") != 4).count() == 0
