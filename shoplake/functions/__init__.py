@@ -1,0 +1 @@
+"""Column expressions: period keys, labels and text forms, hashed draws, time zones."""

@@ -1,0 +1 @@
+"""DataFrame operators: filters, joins, set operations, keys, integrity checks, mutations."""
