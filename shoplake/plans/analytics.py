@@ -433,3 +433,33 @@ def repeat_purchase_rate_job(spark: SparkSession, path: str) -> DataFrame:
 
 def basket_size_by_month_job(spark: SparkSession, path: str) -> DataFrame:
     return basket_size_by_month(load(spark, path))
+
+
+def customer_lifetime_value(shop: Shop) -> DataFrame:
+    """Per customer id found in the orders: first and last order, orders, stored value.
+
+    ``order_value`` sums the stored order totals, ``average_order_value`` is
+    that sum over the order count (two decimals, rounded half up), and
+    ``products_bought`` counts distinct products over the customer's
+    distinct item lines. Everything is a per-customer aggregate, combined
+    map-side before the shuffle.
+    """
+    orders = shop.shop_orders
+    per_customer = orders.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("order_total").alias("order_value"))
+    products = (orders.select("order_id", "customer_id")
+                .join(shop.order_items.select("order_id", "product_id"), "order_id", "inner")
+                .select("customer_id", "product_id").distinct()
+                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("products_bought")))
+    return per_customer.join(products, "customer_id", "left").select(
+        "customer_id", "first_order_date", "last_order_date", "orders", "order_value",
+        F.round(F.col("order_value") / F.col("orders"), 2).cast("decimal(20,2)")
+        .alias("average_order_value"),
+        F.coalesce("products_bought", F.lit(0)).cast("bigint").alias("products_bought"))
+
+
+def customer_lifetime_value_job(spark: SparkSession, path: str) -> DataFrame:
+    return customer_lifetime_value(load(spark, path))
