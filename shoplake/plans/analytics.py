@@ -156,10 +156,9 @@ def recommend_products(shop: Shop, top: int = 10) -> DataFrame:
         ranked.where(F.col("_rank") > BROADCAST_RANKS), "_rank", "inner")
     candidates = (head.unionByName(tail)
                   .join(own, ["customer_id", "product_id"], "left_anti"))
-    # Ranks are unique, so row numbers over them are exact; ranking in hashed
-    # parts first keeps a customer with many candidates out of one task.
-    best = top_per_group(candidates, ["customer_id"], ["_rank"], top, spread_by=["product_id"],
-                         ties=False)
+    # Ranks are unique, so row numbers over them are exact; the limit is also
+    # applied before the shuffle, so a customer with many candidates sends few.
+    best = top_per_group(candidates, ["customer_id"], ["_rank"], top, ties=False)
     return best.select("customer_id", "rank", "product_id", "score")
 
 

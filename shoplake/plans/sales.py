@@ -181,14 +181,13 @@ def top_products_by_week(shop: Shop, start, end, top: int = 10) -> DataFrame:
     """The ``top`` products by revenue in each week of a range, ties kept.
 
     rank = 1 + number of products with strictly greater revenue that week.
-    Products are ranked within hashed parts of each week first, so no task
-    ranks a whole week's products (see ``top_per_group``).
+    The rank filter becomes a per-week limit applied before the shuffle, so
+    no task receives a whole week's products (see ``top_per_group``).
     """
     lines = dated_lines(shop, start, end).select(
         week_number("order_date").alias("week_number"), "product_id", "price")
     revenue = lines.groupBy("week_number", "product_id").agg(F.sum("price").alias("revenue"))
-    ranked = top_per_group(revenue, ["week_number"], [F.col("revenue").desc()], top,
-                           spread_by=["product_id"])
+    ranked = top_per_group(revenue, ["week_number"], [F.col("revenue").desc()], top)
     return ranked.select("week_number", "product_id", "revenue", "rank")
 
 

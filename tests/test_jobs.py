@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import tempfile
@@ -204,14 +206,17 @@ def test_top_per_group_matches_a_full_ranking(spark):
     order = [F.col("score").desc()]
     full = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(*order)))
     expected = _rows(full.where(F.col("rank") <= 10))
-    got = _rows(top_per_group(df, ["g"], order, 10, spread_by=["item"], buckets=7)
-                .select("g", "item", "score", "rank"))
+    got = _rows(top_per_group(df, ["g"], order, 10).select("g", "item", "score", "rank"))
     assert got == expected
     unique = [F.col("score").desc(), "item"]
     full = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*unique)))
     expected = _rows(full.where(F.col("rank") <= 10))
-    got = _rows(top_per_group(df, ["g"], unique, 10, spread_by=["item"], ties=False, buckets=7)
+    got = _rows(top_per_group(df, ["g"], unique, 10, ties=False)
                 .select("g", "item", "score", "rank"))
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        top_per_group(df, ["g"], order, 10).explain()
+    assert "WindowGroupLimit" in text.getvalue() and "Partial" in text.getvalue()
     assert got == expected
 
 
