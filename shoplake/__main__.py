@@ -14,6 +14,7 @@ from shoplake.catalog import JOBS
 
 
 def main(argv=None) -> None:
+    """Run one job from the command line."""
     parser = argparse.ArgumentParser(prog="shoplake")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("shop")

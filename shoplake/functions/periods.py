@@ -27,6 +27,7 @@ def _col(t) -> Column:
 
 
 def day_number(t) -> Column:
+    """Year, unpadded month, two-digit day as one integer (2017-01-01 -> 2017101)."""
     t = _col(t)
     year = F.year(t).cast("bigint")
     month = F.month(t).cast("bigint")
@@ -35,6 +36,7 @@ def day_number(t) -> Column:
 
 
 def week_number(t) -> Column:
+    """Year * 100 + Sunday-based week; days before the first Sunday are week 0."""
     t = _col(t)
     # dayofweek: Sunday = 1 .. Saturday = 7; dayofyear is 1-based.
     week = F.floor((F.dayofyear(t) + 7 - F.dayofweek(t)) / 7).cast("bigint")
@@ -42,6 +44,7 @@ def week_number(t) -> Column:
 
 
 def month_number(t) -> Column:
+    """Year * 100 + month."""
     t = _col(t)
     return F.year(t).cast("bigint") * 100 + F.month(t).cast("bigint")
 

@@ -82,6 +82,7 @@ def merge_new_lines(spark: SparkSession, table: str, new_items: DataFrame,
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained daily sales table (empty before the first run)."""
     daily = _read(spark, table + "/daily", DAILY_SCHEMA)
     return daily.select("product_id", "product_name", "day_number", "product_sales_revenue",
                         "quantity_sold")

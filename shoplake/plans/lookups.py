@@ -67,11 +67,13 @@ def basket_totals(shop: Shop) -> DataFrame:
 
 
 def order_status_labels(shop: Shop) -> DataFrame:
+    """Every order with its status code and display label."""
     return shop.shop_orders.select("order_id", "order_status",
                                    status_label("order_status").alias("status_label"))
 
 
 def order_date_texts(shop: Shop) -> DataFrame:
+    """Every order date as the text the order history shows."""
     return shop.shop_orders.select("order_id", order_date_text("order_date").alias("order_date_text"))
 
 

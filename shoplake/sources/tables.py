@@ -19,6 +19,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(path: str, name: str) -> str:
+    """Where table ``name`` of the shop stored under ``path`` lives."""
     return f"{path.rstrip('/')}/{name}.parquet"
 
 

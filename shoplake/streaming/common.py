@@ -35,6 +35,7 @@ CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabl
 
 
 def prepare(spark: SparkSession) -> SparkSession:
+    """Session settings for the streaming jobs (RocksDB state, changelog commits)."""
     configure(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -44,6 +45,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def stream_location(path: str, name: str) -> str:
+    """The path pattern a table is streamed from."""
     # The character class makes the path a glob, which the file stream source
     # accepts for a single-file table as well as for a folder of part files.
     return f"{path.rstrip('/')}/{name}.parque[t]"
