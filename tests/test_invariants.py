@@ -74,3 +74,30 @@ def test_orders_split_into_with_and_without(spark, odd_dir):
     without = JOBS["customers_without_orders"](spark, odd_dir)
     assert with_orders.join(without, "customer_id", "inner").count() == 0
     assert with_orders.count() + without.count() == shop.customers.count()
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+@pytest.mark.parametrize("name", ["basket_totals", "purchases_by_category", "product_sales_by_week",
+                                  "order_history_lookup", "category_sales_by_month"])
+def test_results_hold_with_shuffle_joins_and_skew_splitting(spark, odd_dir, name):
+    expected = _rows(JOBS[name](spark, odd_dir))
+    before = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    try:
+        for key, value in SKEW_SETTINGS.items():
+            spark.conf.set(key, value)
+        got = _rows(JOBS[name](spark, odd_dir))
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert got == expected
