@@ -207,3 +207,22 @@ def test_update_rows_by_key(shop, spark):
 def test_empty_report_writes_and_reads_back(spark, small_dir):
     df = sales.sales_report_json_job(spark, small_dir, start="01-02-2030", end="01-01-2030")
     assert df.columns == ["week_number", "document"] and df.count() == 0
+
+
+def test_single_report_document_in_display_order(shop):
+    doc = json.loads(rows(sales.sales_report_json(shop, START, END, "week", per_period=False))[0][0])
+    keys = [(r["week_number"], r["product_id"], r["productName"]) for r in doc["results"]]
+    assert keys == [(201652, 1, "Laptop"), (201652, 2, "Mouse"), (201701, 2, "Mouse"),
+                    (201701, 3, "Gift Card"), (201753, 4, "Mini Monitor"), (201800, 1, "Laptop"),
+                    (201800, 1, "Laptop Promo")]
+
+
+def test_json_sink_keeps_nulls(shop, spark, scratch):
+    import os
+
+    from shoplake.sources.sinks import write_json
+    folder = os.path.join(scratch, "customers_json")
+    write_json(shop.customers, folder)
+    lines = sorted(r.value for r in spark.read.text(folder).collect())
+    assert '{"customer_id":3,"first_name":null,"last_name":null}' in lines
+    assert len(lines) == 4
