@@ -88,4 +88,5 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "repeat_purchase_rate": analytics.repeat_purchase_rate_job,
     "basket_size_by_month": analytics.basket_size_by_month_job,
     "customer_lifetime_value": analytics.customer_lifetime_value_job,
+    "status_transitions": analytics.status_transitions_job,
 }

@@ -27,7 +27,8 @@ from shoplake.functions.periods import month_number, week_number
 from shoplake.operators.joins import category_links
 from shoplake.operators.keys import with_position
 from shoplake.operators.sets import top_per_group
-from shoplake.sources.tables import Shop, distinct_lines, load
+from shoplake.functions.labels import VALID_STATUSES
+from shoplake.sources.tables import Shop, distinct_lines, distinct_updates, load
 from shoplake.session import run_path
 
 # HLL sketch sizes (log2 of buckets): relative standard error ~ 1.04 / sqrt(2^k).
@@ -462,3 +463,58 @@ def customer_lifetime_value(shop: Shop) -> DataFrame:
 
 def customer_lifetime_value_job(spark: SparkSession, path: str) -> DataFrame:
     return customer_lifetime_value(load(spark, path))
+
+
+def status_transitions(shop: Shop) -> DataFrame:
+    """Per order, each status it entered from the change feed and how long it stayed.
+
+    Repeated updates count once; updates for unknown orders, with an invalid
+    status, or without a status are left out. Per order the status updates
+    are taken in the order of ``(changed_at, update_id)``, and an update that
+    repeats the status before it is no change. Each change is one row:
+    ``step`` (1, 2, ... per order), the status, ``entered_at``, ``left_at``
+    (when the next change happened, null for the status the order holds now)
+    and ``seconds_in_status`` (null for the current status). Orders whose
+    current status is 2 and whose ``entered_at`` is long ago are stuck on
+    their way.
+
+    Plan: the previous and next update are found without a window over the
+    order, so an order with a great many updates is never one task's group.
+    Updates get global positions from one range sort (hot orders are split
+    across range partitions), and each row meets its neighbour by an equi-join
+    on ``position - 1``, a unique key. ``step`` subtracts the order's first
+    position, a per-order minimum combined map-side.
+    """
+    updates = distinct_updates(shop.order_updates).where(
+        F.col("order_status").isin(list(VALID_STATUSES)))
+    known = shop.shop_orders.select("order_id")
+    accepted = updates.join(known, "order_id", "left_semi").select(
+        "order_id", "update_id", "changed_at", "order_status")
+    placed = with_position(accepted, ["order_id", "changed_at", "update_id"], "_pos")
+    before = placed.select((F.col("_pos") + 1).alias("_pos"),
+                           F.col("order_id").alias("_prev_order"),
+                           F.col("order_status").alias("_prev_status"))
+    changes = (placed.join(before, "_pos", "left")
+               .where(F.col("_prev_order").isNull()
+                      | (F.col("_prev_order") != F.col("order_id"))
+                      | (F.col("_prev_status") != F.col("order_status")))
+               .select("order_id", "update_id", "changed_at", "order_status"))
+    steps = with_position(changes, ["order_id", "changed_at", "update_id"], "_pos")
+    after = steps.select((F.col("_pos") - 1).alias("_pos"),
+                         F.col("order_id").alias("_next_order"),
+                         F.col("changed_at").alias("_next_at"))
+    first = steps.groupBy("order_id").agg(F.min("_pos").alias("_first"))
+    left_at = F.when(F.col("_next_order") == F.col("order_id"), F.col("_next_at"))
+    micros = (F.unix_micros(left_at.cast("timestamp"))
+              - F.unix_micros(F.col("changed_at").cast("timestamp")))
+    return (steps.join(after, "_pos", "left").join(first, "order_id", "inner")
+            .select("order_id",
+                    (F.col("_pos") - F.col("_first") + 1).cast("int").alias("step"),
+                    F.col("order_status").cast("int").alias("order_status"),
+                    F.col("changed_at").alias("entered_at"),
+                    left_at.alias("left_at"),
+                    (micros / F.lit(1_000_000.0)).alias("seconds_in_status")))
+
+
+def status_transitions_job(spark: SparkSession, path: str) -> DataFrame:
+    return status_transitions(load(spark, path))
