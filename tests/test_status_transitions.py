@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from shoplake import schema as S
 from shoplake.plans.analytics import status_transitions
 from shoplake.sources.tables import Shop
@@ -51,3 +54,41 @@ def test_status_transitions_of_an_empty_feed(spark):
     assert out.columns == ["order_id", "step", "order_status", "entered_at", "left_at",
                            "seconds_in_status"]
     assert out.count() == 0
+
+
+def _brute_force(updates, known):
+    seen = {}
+    for row in updates:
+        seen[row] = None
+    per_order = {}
+    for update_id, order_id, status, _, changed_at, _ in seen:
+        if order_id in known and status in (1, 2, 3):
+            per_order.setdefault(order_id, []).append((changed_at, update_id, status))
+    out = []
+    for order_id, rows in per_order.items():
+        rows.sort()
+        changes = [r for i, r in enumerate(rows) if i == 0 or rows[i - 1][2] != r[2]]
+        for step, (at, _, status) in enumerate(changes, start=1):
+            left = changes[step][0] if step < len(changes) else None
+            seconds = (left - at).total_seconds() if left is not None else None
+            out.append((order_id, step, status, at, left, seconds))
+    return sorted(out)
+
+
+def test_an_order_with_most_of_the_feed_spans_partitions(spark):
+    rng = random.Random(7)
+    start = ts("2020-01-01 00:00:00")
+    # Made-up feed: order 1 holds most updates, with ties, repeats, copies and bad codes.
+    updates = []
+    for update_id in range(1, 3001):
+        order_id = 1 if update_id % 10 else rng.choice([2, 3, 99])
+        status = rng.choice([1, 2, 2, 3, 7, None])
+        at = start + dt.timedelta(minutes=rng.randrange(0, 5000))
+        updates.append((update_id, order_id, status, None, at, REC))
+    updates += updates[:50]
+    base = fixture_shop.build(spark)
+    shop = Shop(spark, shop_orders=base.shop_orders,
+                order_updates=spark.createDataFrame(updates, S.ORDER_UPDATES).repartition(8))
+    got = sorted(tuple(r) for r in status_transitions(shop).collect())
+    assert got == _brute_force(updates, {o[0] for o in fixture_shop.ORDERS})
+    assert sum(1 for r in got if r[0] == 1) > 500
