@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import line_dedup, quality, sharding
+from shoplake.llm import line_dedup, packing, quality, sharding, token_counts
 from shoplake.session import configure
 
 
@@ -13,6 +15,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Eight contiguous shards of the documents with equal bytes."""
     placed = sharding.shard_by_bytes(_table(spark, folder, "documents"), shards=8)
@@ -31,3 +38,14 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         "row.doc_id", "cleaned.n_lines", "cleaned.n_dropped",
         F.sha2(F.coalesce("cleaned.text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under the 32k piece vocabulary."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"),
+                                     _tokenizer("piece_bpe_32k.model"), limit=4096)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
