@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import line_dedup, packing, quality, sharding, token_counts
+from shoplake.llm import line_dedup, near_text, packing, quality, sharding, token_counts
 from shoplake.session import configure
 
 
@@ -49,3 +49,8 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return packing.pack(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal texts that each document belongs to."""
+    return near_text.near_duplicates(_table(spark, folder, "documents"))
