@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import line_dedup, near_text, packing, quality, sharding, token_counts
+from shoplake.llm import (language_model, line_dedup, mixing, near_text, near_vectors, packing, quality,
+                          sharding, token_counts, toxicity)
 from shoplake.session import configure
 
 
@@ -54,3 +55,31 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly equal texts that each document belongs to."""
     return near_text.near_duplicates(_table(spark, folder, "documents"))
+
+
+def _remainder(parts: int):
+    """Which of ``parts`` folds a document is in, from the checksum of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fold."""
+    labels = _table(spark, folder, "labels").where(_remainder(4) != 2)
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling weight, probability and draw of every document."""
+    return mixing.mixture_report(_table(spark, folder, "documents"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return near_vectors.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of the documents outside the test fold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_remainder(5) == 1).alias("held_out"))
+    return language_model.score(docs)

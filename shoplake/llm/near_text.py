@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.blocks import whole_tasks
 from shoplake.llm.components import connected_components
 from shoplake.llm.text import mix, word_hashes, words
 from shoplake.session import cut_lineage
@@ -185,7 +186,7 @@ def _links_between_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame
     work = members.join(torn, "bucket").select("bucket", "node", "group", F.explode(tasks).alias("blocks"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for bucket in _whole_groups(batches):
+        for bucket in whole_tasks(batches):
             links = _links_in_block(bucket["node"].tolist(), bucket["group"].to_numpy(),
                                     [np.frombuffer(s, np.uint64) for s in bucket["shingles"]])
             if links:
@@ -197,19 +198,6 @@ def _links_between_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame
             .repartition("task").sortWithinPartitions("task").mapInPandas(compare, f"a {kind}, b {kind}"))
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut sorted batches where ``task`` changes; one task's rows may span batches."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        for task, rows in batch.groupby("task", sort=False):
-            if held and held[0]["task"].iloc[0] != task:
-                yield pd.concat(held)
-                held = []
-            held.append(rows)
-    if held:
-        yield pd.concat(held)
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: key, n_shingles, component_id and kept.
 
