@@ -17,6 +17,9 @@ from shoplake.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sales_report_json": sales.sales_report_json_job,
+    "sales_report_json_day": sales.sales_report_json_day_job,
+    "sales_report_json_month": sales.sales_report_json_month_job,
+    "order_documents_json": history.order_documents_json_job,
     "order_history_json": history.order_history_json_job,
     "purchases_by_category": categories.purchases_by_category_job,
     "purchases_by_category_outer": categories.purchases_by_category_outer_job,

@@ -5,9 +5,8 @@
   never multiplies raw item rows.
 * Order-total quantiles use ``percentile_approx`` (a mergeable quantile
   summary with rank error 1/accuracy).
-* Product sets bought together use Spark ML's FP-growth (parallel FP-growth):
-  it splits each basket into conditional baskets per item group, so an order
-  with many products never expands into all of its pairs.
+* Product sets bought together use Spark ML's FP-growth (parallel FP-growth);
+  pairs alone are counted by a self-join of the products that sell often enough.
 * Category prediction is a Spark ML pipeline over product-name tokens and
   price; recommendations rank products by how many customers bought them,
   excluding the customer's own purchases with an exact candidate bound.
@@ -15,6 +14,9 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
@@ -98,21 +100,26 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
                                      F.col("freq").cast("bigint").alias("orders"))
 
 
-def frequent_product_sets(shop: Shop, share: float = 0.005) -> DataFrame:
+def frequent_product_sets(shop: Shop, share: Fraction = Fraction(1, 200)) -> DataFrame:
     """Product sets bought together in at least ceil(share * orders) orders."""
     baskets = order_baskets(shop)
-    total = baskets.count()
-    # ceil(share * total) with the share as an exact fraction.
-    numerator, denominator = share.as_integer_ratio()
-    min_count = max(1, -(-total * numerator // denominator))
-    return frequent_sets(baskets, min_count)
+    return frequent_sets(baskets, max(1, math.ceil(share * baskets.count())))
 
 
 def product_pairs_bought_together(shop: Shop, min_orders: int = 20) -> DataFrame:
-    """Pairs of distinct products found together in at least ``min_orders`` orders."""
-    sets = frequent_sets(order_baskets(shop), min_orders).where(F.size("products") == 2)
-    return sets.select(F.col("products")[0].alias("product_a"),
-                       F.col("products")[1].alias("product_b"), "orders")
+    """Pairs of distinct products found together in at least ``min_orders`` orders.
+
+    Only products in that many orders can be part of such a pair, so all others
+    are dropped before pairs are formed. Pairs are counted on the map side first.
+    """
+    lines = shop.order_items.select("order_id", "product_id").distinct()
+    often = (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") >= min_orders).select("product_id"))
+    lines = lines.join(often, "product_id", "left_semi")
+    other = lines.select("order_id", F.col("product_id").alias("product_b"))
+    return (lines.withColumnRenamed("product_id", "product_a").join(other, "order_id")
+            .where("product_a < product_b").groupBy("product_a", "product_b")
+            .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders))
 
 
 # Recommendations ------------------------------------------------------------
@@ -120,7 +127,7 @@ def product_pairs_bought_together(shop: Shop, min_orders: int = 20) -> DataFrame
 # Popularity ranks joined by broadcast: at most this many product rows.
 BROADCAST_RANKS = 10_000
 
-def recommend_products(shop: Shop, top: int = 10) -> DataFrame:
+def recommend_products(shop: Shop, top: int = 10, customers: DataFrame | None = None) -> DataFrame:
     """Ten products per buying customer, most-bought first, excluding their own purchases.
 
     A product's score is the share of customers who bought it. Candidates are
@@ -128,6 +135,9 @@ def recommend_products(shop: Shop, top: int = 10) -> DataFrame:
     b products needs at most the ``top + b`` most popular products to find
     ``top`` new ones, so each customer is joined to exactly that many
     popularity ranks.
+
+    ``customers`` (customer_id) names who gets recommendations, with or without
+    purchases; by default every customer whose orders have items.
     """
     lines = (shop.order_items.select("order_id", "product_id")
              .join(shop.shop_orders.select("order_id", "customer_id"), "order_id", "inner"))
@@ -143,7 +153,8 @@ def recommend_products(shop: Shop, top: int = 10) -> DataFrame:
         "product_id", "_rank", (F.col("_buyers") / n_customers).cast("double").alias("score"))
 
     own = bought.join(shop.products.select("product_id"), "product_id", "left_semi")
-    need = (buyers_total.join(own.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_b")),
+    recipients = buyers_total if customers is None else customers.select("customer_id").distinct()
+    need = (recipients.join(own.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_b")),
                               "customer_id", "left")
             .select("customer_id", (F.lit(top) + F.coalesce("_b", F.lit(0))).alias("_need")))
     wanted = need.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("_need"))).alias("_rank"))
@@ -292,29 +303,25 @@ def customer_segments(shop: Shop, buckets: int = 4, relative_error: float = 0.00
 def weekly_demand_forecast(shop: Shop, history_weeks: int = 12, horizon: int = 4) -> DataFrame:
     """Units per product for the next ``horizon`` weeks from a trend over recent weeks.
 
-    Weeks start on Sunday. For each product a least-squares line is fitted
-    through its units in the last ``history_weeks`` weeks of the data (weeks
-    without sales count as 0) and extended forward, floored at 0. The fit
-    needs only per-product sums, so it is one aggregate; the zero weeks are
-    accounted for in closed form instead of being generated.
+    Weeks start on Sunday. For each product ever sold a least-squares line is
+    fitted through its units in the last ``history_weeks`` weeks of the orders
+    (weeks without sales count as 0) and extended forward, floored at 0, so a
+    product that no longer sells gets 0. The fit needs only per-product sums, so
+    it is one aggregate; the zero weeks are accounted for in closed form instead
+    of being generated.
     """
-    lines = distinct_lines(shop.order_items.select("order_item_id", "order_id", "product_id",
-                                                   "quantity"))
-    orders = shop.shop_orders.select(
-        "order_id", F.date_sub(F.to_date("order_date"), F.dayofweek("order_date") - 1)
-        .alias("week_start"))
-    weekly = (lines.join(orders, "order_id", "inner")
-              .groupBy("product_id", "week_start")
-              .agg(F.sum(F.col("quantity").cast("bigint")).alias("units")))
-    last_week = weekly.select(F.max("week_start")).scalar()
+    week = lambda date: F.date_sub(F.to_date(date), F.dayofweek(date) - 1)
+    last_week = shop.shop_orders.select(week(F.max("order_date"))).scalar()
+    orders = shop.shop_orders.select("order_id", week(F.col("order_date")).alias("week_start"))
+    lines = distinct_lines(shop.order_items.select("order_item_id", "order_id", "product_id", "quantity")
+                           .join(orders, "order_id", "inner"))
     n = history_weeks
     # x = 0 .. n-1 for the weeks of the window, n-1 being the last week.
-    recent = (weekly.withColumn("_last", last_week)
-              .withColumn("x", F.lit(n - 1) - F.datediff("_last", "week_start") / 7)
-              .where(F.col("x") >= 0))
-    sums = recent.groupBy("product_id", "_last").agg(
-        F.sum("units").cast("double").alias("sy"),
-        F.sum(F.col("x") * F.col("units")).cast("double").alias("sxy"))
+    x = F.lit(n - 1) - F.datediff(last_week, "week_start") / 7
+    units = F.when(x >= 0, F.col("quantity")).otherwise(0).cast("bigint")
+    sums = lines.groupBy("product_id").agg(
+        F.sum(units).cast("double").alias("sy"),
+        F.sum(x * units).cast("double").alias("sxy")).withColumn("_last", last_week)
     sx = n * (n - 1) / 2.0
     sxx = (n - 1) * n * (2 * n - 1) / 6.0
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)

@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake import schema as S
 from shoplake.functions.periods import month_number
 from shoplake.operators.joins import (bounded_broadcast, category_links,
                                       product_category_pairs, purchase_lines,
                                       uncategorized_products)
 from shoplake.operators.keys import with_position
 from shoplake.operators.sets import reconcile
-from shoplake.sources.tables import Shop, distinct_lines, load
+from shoplake.sources.tables import Shop, distinct_lines, load, read_appended, with_columns_of
 from shoplake.session import run_path
 
 REPORT_COLUMNS = ["customer_id", "customer_first_name", "category_id", "category_name",
@@ -111,17 +112,21 @@ def rule_links(shop: Shop) -> DataFrame:
             .select("product_id", "rule_id", "category_id"))
 
 
-def categorize_products(shop: Shop) -> tuple[DataFrame, DataFrame]:
+def categorize_products(shop: Shop, added: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Matches of the rules and the new link rows they add.
 
     Returns ``(matches, new_links)``. New link ids continue after the largest
     existing product_category_id, in (product_id, rule_id, category_id) order,
-    so a rerun assigns the same ids.
+    so a rerun assigns the same ids. ``added`` holds links that earlier runs made:
+    they are not made again, and new ids continue after theirs too.
     """
     matches = rule_links(shop)
-    base = shop.product_categories.select(
-        F.coalesce(F.max("product_category_id"), F.lit(0))).scalar()
-    placed = with_position(matches, ["product_id", "rule_id", "category_id"], "_pos")
+    links, new = shop.product_categories.select("product_category_id"), matches
+    if added is not None:
+        links = links.unionByName(added.select("product_category_id"))
+        new = matches.join(added, ["product_id", "category_id"], "left_anti")
+    base = links.select(F.coalesce(F.max("product_category_id"), F.lit(0))).scalar()
+    placed = with_position(new, ["product_id", "rule_id", "category_id"], "_pos")
     new_links = placed.select((base + F.col("_pos")).alias("product_category_id"),
                               "category_id", "product_id")
     return matches, new_links
@@ -166,9 +171,8 @@ def purchase_lines_outer_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def categorize_products_job(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Rule matches; the new links are appended as a table under ``output``."""
-    shop = load(spark, path)
-    matches, new_links = categorize_products(shop)
-    output = output or run_path(spark, "categorize_products")
-    new_links.write.mode("overwrite").parquet(output + "/product_categories")
+    """Rule matches; links not made before are appended to the table under ``output``."""
+    output = (output or run_path(spark, "categorize_products")) + "/product_categories"
+    matches, new_links = categorize_products(load(spark, path), read_appended(spark, output, S.PRODUCT_CATEGORIES))
+    with_columns_of(new_links, S.PRODUCT_CATEGORIES).write.mode("append").parquet(output)
     return matches

@@ -7,10 +7,12 @@ scatter the table over thousands of tiny ones):
 * ``lines/``: every distinct item line loaded so far, with its day;
 * ``daily/``: product sales per product, purchase name and day.
 
-A run receives new item lines. It finds the months they touch, rebuilds
-those months' days from the stored lines of those months plus the new ones
-(a line id seen before counts once), and overwrites just those partitions
-(dynamic partition overwrite); other months are not read or written. Rows
+A run receives new item lines. It finds the months they touch, also those where
+lines with the same ids were stored before their order was re-dated. It rebuilds
+those months' days from the stored lines plus the new ones, which replace stored
+lines with the same id, and overwrites just those partitions. Each month also
+holds one placeholder row without ids, so that a month which lost all its lines is
+overwritten too. Rows
 are rebalanced by month before writing, so AQE merges small partitions and
 splits large ones into evenly sized files.
 
@@ -23,14 +25,13 @@ itself.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake import schema as S
 from shoplake.functions.periods import day_number, month_number
-from shoplake.sources.tables import load
+from shoplake.sources.tables import load, read_appended
 from shoplake.session import cut_lineage, run_path
 
 LINE_SCHEMA = T.StructType(list(S.ORDER_ITEMS.fields) + [
@@ -45,15 +46,6 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Sales per product, purchase name and day of already distinct dated lines."""
     return lines.groupBy("product_id", "product_name", "day_number", "month_number").agg(
@@ -64,26 +56,29 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 def merge_new_lines(spark: SparkSession, table: str, new_items: DataFrame,
                     orders: DataFrame) -> None:
     """Merge ``new_items`` (order_items rows) into the daily sales table at ``table``."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    dated = (new_items.join(orders.select("order_id",
-                                          day_number("order_date").alias("day_number"),
-                                          month_number("order_date").alias("month_number")),
-                            "order_id", "inner")
-             .select(*LINE_SCHEMA.names))
-    touched = dated.select("month_number").distinct()
-    stored = _read(spark, table + "/lines", LINE_SCHEMA).join(touched, "month_number", "left_semi")
-    merged = cut_lineage(stored.select(*LINE_SCHEMA.names).unionByName(dated)
-                         .dropDuplicates())
-    daily = daily_sales(merged).select(*DAILY_SCHEMA.names)
-    (daily.hint("rebalance", "month_number")
-     .write.mode("overwrite").partitionBy("month_number").parquet(table + "/daily"))
-    (merged.hint("rebalance", "month_number")
-     .write.mode("overwrite").partitionBy("month_number").parquet(table + "/lines"))
+    dated = cut_lineage(new_items.join(orders.select("order_id",
+                                                     day_number("order_date").alias("day_number"),
+                                                     month_number("order_date").alias("month_number")),
+                                       "order_id", "inner")
+                        .select(*LINE_SCHEMA.names).dropDuplicates())
+    ids = dated.select("order_item_id")
+    stored = read_appended(spark, table + "/lines", LINE_SCHEMA).where("order_item_id is not null")
+    touched = cut_lineage(dated.select("month_number").unionByName(
+        stored.join(ids, "order_item_id", "left_semi").select("month_number")).distinct())
+    kept = (stored.join(touched, "month_number", "left_semi")
+            .join(ids, "order_item_id", "left_anti"))
+    merged = cut_lineage(kept.select(*LINE_SCHEMA.names).unionByName(dated)
+                         .unionByName(touched, allowMissingColumns=True))
+    daily = (daily_sales(merged.where("order_item_id is not null"))
+             .unionByName(touched, allowMissingColumns=True).select(*DAILY_SCHEMA.names))
+    for rows, folder in ((daily, "/daily"), (merged, "/lines")):
+        (rows.hint("rebalance", "month_number").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month_number").parquet(table + folder))
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:
     """The maintained daily sales table (empty before the first run)."""
-    daily = _read(spark, table + "/daily", DAILY_SCHEMA)
+    daily = read_appended(spark, table + "/daily", DAILY_SCHEMA).where("product_id is not null")
     return daily.select("product_id", "product_name", "day_number", "product_sales_revenue",
                         "quantity_sold")
 

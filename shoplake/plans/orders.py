@@ -13,13 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake import schema as S
 from shoplake.functions.draws import draw_int, uniform
 from shoplake.functions.timeutil import interpolate_time, local_to_utc
 from shoplake.operators.keys import with_order_offsets, with_position
 from shoplake.operators.sets import replicate
-from shoplake.sources.tables import Shop, load, table_path, with_columns_of
+from shoplake.sources.tables import Shop, load, read_appended, table_path, with_columns_of
 from shoplake.session import cut_lineage, run_path
 
 # Creation time used by the standard order-creation run.
@@ -33,8 +34,11 @@ DEMO_END = dt.datetime(2026, 11, 1)
 DEMO_ZONE = "America/Los_Angeles"
 DEMO_SEED = 7
 
-RESULT_COLUMNS = ["basket_id", "customer_id", "order_id", "order_date", "order_total",
-                  "order_status", "item_count"]
+RESULT_SCHEMA = T.StructType([
+    T.StructField("basket_id", T.LongType()), *[S.SHOP_ORDERS[c] for c in (
+        "customer_id", "order_id", "order_date", "order_total", "order_status")],
+    T.StructField("item_count", T.IntegerType())])
+RESULT_COLUMNS = RESULT_SCHEMA.names
 
 
 def _max_key(df: DataFrame, key: str) -> F.Column:
@@ -203,12 +207,43 @@ def interpolated_order_times(shop: Shop, fraction_seed: int = DEMO_SEED,
 
 # Jobs over a stored shop: (spark, path) -> DataFrame.
 
+def append_orders(shop: Shop, output: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Create orders for the shop's baskets that have none yet under ``output``.
+
+    Every run writes its rows into one partition of each table, named after the
+    largest order id before it, and the result last. A run that broke off left no
+    result, so the next one assigns the same ids and overwrites the same partitions.
+    Returns the results of the shop's baskets, from this run and earlier ones.
+    """
+    spark = shop.spark
+    run = T.StructField("after_order", T.LongType())
+    schemas = {"result": RESULT_SCHEMA, "customers": S.CUSTOMERS, "shop_orders": S.SHOP_ORDERS,
+               "order_items": S.ORDER_ITEMS}
+    stored = {name: read_appended(spark, table_path(output, name), T.StructType([*schema.fields, run]))
+              for name, schema in schemas.items()}
+    finished = stored["result"].select("after_order").distinct()
+
+    def largest(name: str, key: str) -> int:
+        rows = shop.table(name).select(key).unionByName(
+            stored[name].join(finished, "after_order", "left_semi").select(key))
+        return rows.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+
+    last = {"customer": largest("customers", "customer_id"), "order": largest("shop_orders", "order_id"),
+            "item": largest("order_items", "order_item_id")}
+    new = shop.baskets.join(stored["result"], "basket_id", "left_anti")
+    parts = create_orders(shop, new, now, {k: F.lit(v).cast("bigint") for k, v in last.items()})
+    result = cut_lineage(parts.pop("result"))
+    parts["shop_orders"] = with_columns_of(result, S.SHOP_ORDERS)
+    for name, rows in [*parts.items(), ("result", result)]:
+        rows.write.mode("overwrite").parquet(f"{table_path(output, name)}/after_order={last['order']}")
+    return (spark.read.schema(RESULT_SCHEMA).parquet(table_path(output, "result"))
+            .join(shop.baskets.select("basket_id"), "basket_id", "left_semi").select(*RESULT_COLUMNS))
+
+
 def create_orders_job(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW,
                       output: str | None = None) -> DataFrame:
-    """Create orders for every basket and append the new rows under ``output``."""
-    parts = create_orders(load(spark, path), now=now)
-    output = output or run_path(spark, "create_orders")
-    return write_new_rows(parts, output)["result"]
+    """Create an order for every basket without one and append the rows under ``output``."""
+    return append_orders(load(spark, path), output or run_path(spark, "create_orders"), now)
 
 
 def generate_orders_job(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:

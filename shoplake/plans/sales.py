@@ -261,6 +261,18 @@ def sales_report_json_job(spark: SparkSession, path: str, start=DEFAULT_START,
     return lines.select(F.col(key).cast("bigint").alias(key), F.col("value").alias("document"))
 
 
+def sales_report_json_day_job(spark: SparkSession, path: str, start=DEFAULT_START,
+                              end=DEFAULT_END) -> DataFrame:
+    """Report documents for each day of the range that had sales."""
+    return sales_report_json_job(spark, path, start, end, "day")
+
+
+def sales_report_json_month_job(spark: SparkSession, path: str, start="01-15-2019",
+                                end="01-15-2020") -> DataFrame:
+    """Report documents for each month of a year, the first and last cut by the range."""
+    return sales_report_json_job(spark, path, start, end, "month")
+
+
 _EXPORT_KEYS = "product_id BIGINT, productName STRING, month_number BIGINT"
 
 

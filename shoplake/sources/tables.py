@@ -7,6 +7,9 @@ file whose columns or types differ fails the read instead of being guessed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,17 +41,26 @@ def check_schema(found, declared, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def file_schemas(spark: SparkSession, location: str) -> list:
+    """The schema in the footer of every file of a table."""
+    files = spark.read.parquet(location).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+
+
 def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
     """Read one shop table with its declared schema.
 
-    With ``check`` the file footer is compared with the declared schema first.
+    With ``check`` the footers of all files are compared with the declared schema
+    first: a column that one file lacks would otherwise read as nulls.
     The scan itself always uses the declared schema, so projections and
     filters prune columns and reach the Parquet reader.
     """
     declared = S.TABLES[name]
     location = table_path(path, name)
     if check:
-        check_schema(spark.read.parquet(location).schema, declared, name)
+        for found in file_schemas(spark, location):
+            check_schema(found, declared, name)
     return spark.read.schema(declared).parquet(location)
 
 
@@ -120,3 +132,13 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
 def with_columns_of(df: DataFrame, schema) -> DataFrame:
     """Select and cast ``df`` to exactly the columns of ``schema``."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_appended(spark: SparkSession, location: str, schema) -> DataFrame:
+    """A table that jobs append to; empty before the first run."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

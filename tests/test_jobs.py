@@ -244,10 +244,7 @@ def test_recommendations_reach_the_popularity_baseline(spark, odd_dir):
     train = shop.replace(order_items=shop.order_items.join(last, "order_id", "left_anti"))
     held = (shop.order_items.join(last, "order_id").select("customer_id", "product_id")
             .distinct())
-    recs = analytics.recommend_products(train)
-    # Compare on customers who still bought something in the training data:
-    # the others have no purchase history, so they get no recommendations.
-    last = last.join(recs.select("customer_id").distinct(), "customer_id", "left_semi")
+    recs = analytics.recommend_products(train, customers=last)
 
     def hit_rate(picks):
         hits = (picks.join(last, "customer_id", "left_semi")
