@@ -86,7 +86,8 @@ def _units(values: pd.Series, size: int | None = None) -> tuple[np.ndarray, np.n
     good = np.array([v is not None and len(v) == (size or len(v)) and len(v) > 0
                      and bool(np.isfinite(v).all()) and bool(v.any()) for v in rows], bool)
     kept = [v / np.abs(v).max() for v, g in zip(rows, good, strict=True) if g]
-    return good, np.array([v / np.linalg.norm(v) for v in kept]).reshape(len(kept), -1)
+    units = [v / np.linalg.norm(v) for v in kept]
+    return good, np.array(units) if units else np.zeros((0, size or 0))
 
 
 def _groups_in(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
