@@ -25,6 +25,7 @@ MIN_DOCUMENTS = 5
 #: Each filter has 2**27 bits (16 MB), in segments that are merged separately.
 FILTER_BITS = 2**27
 SEGMENT_BITS = 2**19
+SPREAD = 64
 
 
 def line_key(line: bytes, min_length: int) -> bytes | None:
@@ -110,7 +111,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lines = cut_lineage(docs.mapInPandas(suspects, f"doc {kind}, line binary"))
     common = (lines.distinct().groupBy("line").agg(F.count("*").alias("n"), F.max("doc").alias("keeper"))
               .where(F.col("n") >= min_documents))
-    return (lines.join(common, "line").where(F.col("doc") < F.col("keeper"))
+    # One line may be in a third of all documents: its rows are spread over SPREAD keys.
+    spread = lines.withColumn("part", F.pmod(F.hash("doc"), F.lit(SPREAD)))
+    common = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (spread.join(common, ["line", "part"]).where(F.col("doc") < F.col("keeper"))
             .groupBy("doc").agg(F.collect_set("line").alias("lines")))
 
 
