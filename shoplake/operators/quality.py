@@ -1,12 +1,15 @@
 """Integrity checks: key, reference, not-null, length and status rules.
 
-Every rule is a filter or an anti join producing rows
-``(table_name, column_name, rule, row_id)``; the rule frames are unioned, so
-Spark runs them as one job with one scan per table.
+All rules of a table are tested in one pass over it. References are looked up by
+left joins on the distinct keys of the other table; then the rows are grouped by
+their key, which finds repeated keys and leaves one row per key whose failed rules
+are listed as ``(table_name, column_name, rule, row_id)``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,40 +49,45 @@ PRIMARY_KEYS = (
 )
 
 
-def _tag(df: DataFrame, table: str, column: str, rule: str, key: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                     F.lit(rule).alias("rule"), F.col(key).cast("bigint").alias("row_id"))
+def _table_violations(shop: Shop, table: str, key: str) -> DataFrame:
+    """The failed rules of one table, from a single scan of it."""
+    rows = shop.table(table)
+    faults = {}
+    for name, column in NOT_NULL:
+        if name == table:
+            faults[column, "not_null"] = F.col(column).isNull()
+    for name, column, limit in MAX_LENGTHS:
+        if name == table:
+            faults[column, "max_length"] = F.char_length(column) > limit
+    if table == "shop_orders":
+        faults["order_status", "status_range"] = ~F.col("order_status").isin(list(VALID_STATUSES))
+    references = [(column, other, other_key) for name, column, other, other_key in FOREIGN_KEYS
+                  if name == table]
+    names = list(faults)
+    rows = rows.select(key, *[column for column, _, _ in references if column != key],
+                       *[fault.alias(f"_fault{i}") for i, fault in enumerate(faults.values())])
+    for column, other, other_key in references:
+        known = shop.table(other).select(F.col(other_key).alias(column)).distinct()
+        rows = rows.join(known.withColumn("_known", F.lit(True)), column, "left")
+        rows = rows.withColumn(f"_fault{len(names)}", F.col("_known").isNull()).drop("_known")
+        names.append((column, "foreign_key"))
+    checked = rows.groupBy(key).agg(
+        (F.count(F.lit(1)) > 1).alias("_repeated"),
+        *[F.bool_or(f"_fault{i}").alias(f"_fault{i}") for i in range(len(names))])
+    failed = [F.when(F.col("_repeated"), F.struct(F.lit(key).alias("column_name"),
+                                                  F.lit("primary_key").alias("rule")))]
+    failed += [F.when(F.col(f"_fault{i}"), F.struct(F.lit(column).alias("column_name"),
+                                                    F.lit(rule).alias("rule")))
+               for i, (column, rule) in enumerate(names)]
+    return (checked.select(F.col(key).cast("bigint").alias("row_id"),
+                           F.explode(F.array_compact(F.array(*failed))).alias("_failed"))
+            .select(F.lit(table).alias("table_name"), "_failed.column_name", "_failed.rule", "row_id"))
 
 
 def violations(shop: Shop) -> DataFrame:
     """Every rule violation, one row per (table, column, rule, row id)."""
-    parts = []
-    for table, key in PRIMARY_KEYS:
-        repeated = (shop.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-                    .where(F.col("n") > 1))
-        parts.append(_tag(repeated, table, key, "primary_key", key))
-    for table, column, ref_table, ref_key in FOREIGN_KEYS:
-        key = shop.table(table).columns[0]
-        child = shop.table(table).select(key, F.col(column).alias("_ref"))
-        parent = shop.table(ref_table).select(F.col(ref_key).alias("_ref"))
-        orphans = child.join(parent, "_ref", "left_anti")
-        parts.append(_tag(orphans, table, column, "foreign_key", key))
-    for table, column in NOT_NULL:
-        key = shop.table(table).columns[0]
-        parts.append(_tag(shop.table(table).where(F.col(column).isNull()),
-                          table, column, "not_null", key))
-    for table, column, limit in MAX_LENGTHS:
-        key = shop.table(table).columns[0]
-        too_long = shop.table(table).where(F.char_length(column) > limit)
-        parts.append(_tag(too_long, table, column, "max_length", key))
-    orders = shop.shop_orders
-    bad_status = orders.where(F.col("order_status").isNotNull()
-                              & ~F.col("order_status").isin(list(VALID_STATUSES)))
-    parts.append(_tag(bad_status, "shop_orders", "order_status", "status_range", "order_id"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.distinct()
+    return reduce(DataFrame.unionByName,
+                  [_table_violations(shop, table, key) for table, key in PRIMARY_KEYS])
 
 
 # Reasons an item line is quarantined, in the order they are tested.

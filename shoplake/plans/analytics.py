@@ -388,22 +388,20 @@ REPEAT_WINDOWS_DAYS = (30, 90, 365)
 def repeat_purchase_rate(shop: Shop, windows=REPEAT_WINDOWS_DAYS) -> DataFrame:
     """Per month of a customer's first order: how many ordered again within N days.
 
-    Customers are the customer ids found in the orders. A customer's first order is the earliest by (order_date, order_id), and
-    the second the next one in that order; the customer returned within N
-    days when the second order is placed at most N days after the first.
-    Both orders come from aggregates (a minimum, then a minimum above it),
-    so a customer with many orders is never gathered into one list.
+    Customers are the customer ids found in the orders. A customer's first
+    order is the earliest by (order_date, order_id), and the second the next
+    one in that order; the customer returned within N days when the second
+    order is placed at most N days after the first. Only a customer's two
+    earliest orders leave each map task, however many there are. Orders
+    without a customer id count as one customer who never returned.
     """
     orders = shop.shop_orders.select("customer_id", "order_id", "order_date")
-    key = F.struct("order_date", "order_id")
-    first = orders.groupBy("customer_id").agg(F.min(key).alias("_first"))
-    second = (orders.join(first, "customer_id", "inner")
-              .where(key > F.col("_first"))
-              .groupBy("customer_id").agg(F.min(key).alias("_second")))
-    per_customer = first.join(second, "customer_id", "left").select(
-        month_number(F.col("_first.order_date")).alias("cohort_month"),
-        (F.unix_micros(F.col("_second.order_date").cast("timestamp"))
-         - F.unix_micros(F.col("_first.order_date").cast("timestamp"))).alias("_gap"))
+    earliest = top_per_group(orders, ["customer_id"], ["order_date", "order_id"], 2, ties=False)
+    placed = F.unix_micros(F.col("order_date").cast("timestamp"))
+    per_customer = earliest.groupBy("customer_id").agg(
+        F.min(F.when(F.col("rank") == 1, month_number("order_date"))).alias("cohort_month"),
+        (F.min(F.when((F.col("rank") == 2) & F.col("customer_id").isNotNull(), placed))
+         - F.min(F.when(F.col("rank") == 1, placed))).alias("_gap"))
     counts = [F.count(F.lit(1)).alias("customers")]
     for days in windows:
         within = F.col("_gap") <= F.lit(days * 86_400_000_000)

@@ -54,6 +54,12 @@ def test_sales_scan_reads_only_needed_columns(spark, small_dir):
     assert "order_total" not in text and "order_status" not in text
 
 
+def test_constraints_scan_the_items_once(spark, small_dir):
+    text = plan_text(JOBS["check_constraints"](spark, small_dir))
+    scans = [x for x in text.splitlines() if x.startswith("Location") and "order_items" in x]
+    assert len(scans) == 1
+
+
 def test_broadcast_only_within_its_bound(spark):
     from shoplake.operators.joins import bounded_broadcast
     big = spark.range(0, 1000).withColumnRenamed("id", "k")
