@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans import (analytics, categories, history, incremental, lookups, maintenance,
-                            orders, sales)
+                            order_changes, orders, returning, sales)
 from shoplake.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -92,4 +92,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "basket_size_by_month": analytics.basket_size_by_month_job,
     "customer_lifetime_value": analytics.customer_lifetime_value_job,
     "status_transitions": analytics.status_transitions_job,
+    "build_clean_shop": maintenance.build_clean_shop_job,
+    "delivery_backlog_by_day": order_changes.delivery_backlog_by_day_job,
+    "restate_monthly_sales": order_changes.restate_monthly_sales_job,
+    "predict_returning_customers": returning.predict_returning_customers_job,
 }

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.labels import VALID_STATUSES
-from shoplake.sources.tables import Shop
+from shoplake.operators.mutations import backfill_status
+from shoplake.session import cut_lineage
+from shoplake.sources.tables import Shop, distinct_lines
 
 # Longest text each column may hold, in Unicode code points.
 MAX_LENGTHS = (
@@ -49,9 +51,8 @@ PRIMARY_KEYS = (
 )
 
 
-def _table_violations(shop: Shop, table: str, key: str) -> DataFrame:
-    """The failed rules of one table, from a single scan of it."""
-    rows = shop.table(table)
+def _value_faults(table: str) -> dict[tuple[str, str], Column]:
+    """The tests a row can fail by its own values: (column, rule) to condition."""
     faults = {}
     for name, column in NOT_NULL:
         if name == table:
@@ -61,6 +62,13 @@ def _table_violations(shop: Shop, table: str, key: str) -> DataFrame:
             faults[column, "max_length"] = F.char_length(column) > limit
     if table == "shop_orders":
         faults["order_status", "status_range"] = ~F.col("order_status").isin(list(VALID_STATUSES))
+    return faults
+
+
+def _table_violations(shop: Shop, table: str, key: str) -> DataFrame:
+    """The failed rules of one table, from a single scan of it."""
+    rows = shop.table(table)
+    faults = _value_faults(table)
     references = [(column, other, other_key) for name, column, other, other_key in FOREIGN_KEYS
                   if name == table]
     names = list(faults)
@@ -90,6 +98,35 @@ def violations(shop: Shop) -> DataFrame:
                   [_table_violations(shop, table, key) for table, key in PRIMARY_KEYS])
 
 
+def refuse_rows(shop: Shop) -> tuple[Shop, dict[str, DataFrame]]:
+    """Split the core tables into a consistent shop and refused rows with their ``reason``.
+
+    The reason is 'value' if a row breaks a rule by itself, else 'reference' if a row it
+    names is missing or refused. Tables are judged after those they refer to, so a
+    refused row takes along all that depends on it. Copies of item lines count once, and
+    orders without a status get the default first. Each judged table is written once.
+    """
+    accepted, refused = {}, {}
+    for table in ("customers", "products", "categories", "product_categories", "shop_orders", "order_items"):
+        rows = shop.table(table)
+        if table == "order_items":
+            rows = distinct_lines(rows)
+        if table == "shop_orders":
+            rows = backfill_status(rows)
+        columns, missing = rows.columns, F.lit(False)
+        for name, column, other, other_key in FOREIGN_KEYS:
+            if name == table:
+                known = accepted[other].select(F.col(other_key).alias(column)).distinct()
+                rows = rows.join(known.withColumn(f"_{other}", F.lit(True)), column, "left")
+                missing = missing | F.col(f"_{other}").isNull()
+        faulty = reduce(Column.__or__, _value_faults(table).values(), F.lit(False))
+        judged = cut_lineage(rows.select(
+            *columns, F.when(faulty, "value").when(missing, "reference").alias("reason")))
+        accepted[table] = judged.where("reason is null").drop("reason")
+        refused[table] = judged.where("reason is not null")
+    return shop.replace(**accepted), refused
+
+
 # Reasons an item line is quarantined, in the order they are tested.
 ITEM_REASONS = ("unknown_order", "unknown_product", "missing_name", "bad_quantity")
 

@@ -106,6 +106,13 @@ def load(spark: SparkSession, path: str) -> Shop:
     return Shop(spark, path)
 
 
+def write_table(df: DataFrame, output: str, name: str) -> DataFrame:
+    """Write table ``name`` of a shop under ``output`` and read it back."""
+    location = table_path(output, name)
+    df.write.mode("overwrite").parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Item lines with delivered-twice copies removed.
 
