@@ -22,7 +22,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.periods import month_number, week_number
@@ -483,42 +483,22 @@ def status_transitions(shop: Shop) -> DataFrame:
     current status is 2 and whose ``entered_at`` is long ago are stuck on
     their way.
 
-    Plan: the previous and next update are found without a window over the
-    order, so an order with a great many updates is never one task's group.
-    Updates get global positions from one range sort (hot orders are split
-    across range partitions), and each row meets its neighbour by an equi-join
-    on ``position - 1``, a unique key. ``step`` subtracts the order's first
-    position, a per-order minimum combined map-side.
+    Plan: one shuffle and one sort by order serve all three windows.
     """
+    by_order = Window.partitionBy("order_id").orderBy("changed_at", "update_id")
     updates = distinct_updates(shop.order_updates).where(
         F.col("order_status").isin(list(VALID_STATUSES)))
     known = shop.shop_orders.select("order_id")
-    accepted = updates.join(known, "order_id", "left_semi").select(
-        "order_id", "update_id", "changed_at", "order_status")
-    placed = with_position(accepted, ["order_id", "changed_at", "update_id"], "_pos")
-    before = placed.select((F.col("_pos") + 1).alias("_pos"),
-                           F.col("order_id").alias("_prev_order"),
-                           F.col("order_status").alias("_prev_status"))
-    changes = (placed.join(before, "_pos", "left")
-               .where(F.col("_prev_order").isNull()
-                      | (F.col("_prev_order") != F.col("order_id"))
-                      | (F.col("_prev_status") != F.col("order_status")))
-               .select("order_id", "update_id", "changed_at", "order_status"))
-    steps = with_position(changes, ["order_id", "changed_at", "update_id"], "_pos")
-    after = steps.select((F.col("_pos") - 1).alias("_pos"),
-                         F.col("order_id").alias("_next_order"),
-                         F.col("changed_at").alias("_next_at"))
-    first = steps.groupBy("order_id").agg(F.min("_pos").alias("_first"))
-    left_at = F.when(F.col("_next_order") == F.col("order_id"), F.col("_next_at"))
-    micros = (F.unix_micros(left_at.cast("timestamp"))
-              - F.unix_micros(F.col("changed_at").cast("timestamp")))
-    return (steps.join(after, "_pos", "left").join(first, "order_id", "inner")
-            .select("order_id",
-                    (F.col("_pos") - F.col("_first") + 1).cast("int").alias("step"),
-                    F.col("order_status").cast("int").alias("order_status"),
-                    F.col("changed_at").alias("entered_at"),
-                    left_at.alias("left_at"),
-                    (micros / F.lit(1_000_000.0)).alias("seconds_in_status")))
+    changes = (updates.join(known, "order_id", "left_semi")
+               .withColumn("_before", F.lag("order_status").over(by_order))
+               .where(~F.col("order_status").eqNullSafe(F.col("_before"))))
+    left_at = F.lead("changed_at").over(by_order)
+    micros = (F.unix_micros(F.col("left_at").cast("timestamp"))
+              - F.unix_micros(F.col("entered_at").cast("timestamp")))
+    return (changes.select("order_id", F.row_number().over(by_order).alias("step"),
+                           F.col("order_status").cast("int").alias("order_status"),
+                           F.col("changed_at").alias("entered_at"), left_at.alias("left_at"))
+            .withColumn("seconds_in_status", micros / F.lit(1_000_000.0)))
 
 
 def status_transitions_job(spark: SparkSession, path: str) -> DataFrame:

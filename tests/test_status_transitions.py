@@ -75,7 +75,7 @@ def _brute_force(updates, known):
     return sorted(out)
 
 
-def test_an_order_with_most_of_the_feed_spans_partitions(spark):
+def test_an_order_with_most_of_the_feed(spark):
     rng = random.Random(7)
     start = ts("2020-01-01 00:00:00")
     # Made-up feed: order 1 holds most updates, with ties, repeats, copies and bad codes.
