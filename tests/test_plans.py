@@ -24,7 +24,7 @@ PLANNED = [
     "approx_buyers_per_product_month", "approx_buyers_by_category",
     "approx_order_total_quantiles", "recommend_products", "customer_segments",
     "weekly_demand_forecast", "repeat_purchase_rate", "basket_size_by_month",
-    "customer_lifetime_value",
+    "customer_lifetime_value", "status_transitions", "delivery_backlog_by_day",
 ]
 
 
