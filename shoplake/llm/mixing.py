@@ -6,13 +6,16 @@ at once. The product of a document's three factors is the probability that it is
 so the sample's token shares are the targets on average. As no document is taken
 twice, groups that are too small for their target are kept whole. The draw is a hash
 of the document, the same on every run.
+
+Totals and factors stay in tables, with a row for every combination that occurs, so a
+margin may have any number of groups.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.text import word_hashes, words
@@ -23,8 +26,8 @@ MARGINS = ("source", "lang", "topic")
 SHARE_EXPONENT = 0.8
 #: The sample's tokens as a share of the corpus.
 SAMPLED_SHARE = 0.75
-#: The largest groups of a margin have factors of their own; all others share one.
-MAX_GROUPS = 1000
+#: Raking ends when a round moves less than this share of the tokens, or after so many rounds.
+SETTLED, MAX_ROUNDS = 5e-4, 40
 TOPICS = 8
 TOPIC_BINS = 256
 #: Topic centres are fitted on about so many documents, chosen by a hash of their text.
@@ -71,33 +74,49 @@ def describe(docs: DataFrame, text: str = "text") -> DataFrame:
             .select("row", "source", "lang", "seen.*"))
 
 
-def probabilities(factors: list[np.ndarray]) -> np.ndarray:
-    """The product of the factors for every cell of the table, at most 1."""
-    product = factors[0]
-    for factor in factors[1:]:
-        product = product[..., None] * factor
-    return np.minimum(product, 1.0)
+def _product() -> Column:
+    return F.col("source_factor") * F.col("lang_factor") * F.col("topic_factor")
+
+
+def _with_group(cells: DataFrame, margin: str, **sums: Column) -> DataFrame:
+    """Add sums over each group of a margin to all cells of the group."""
+    groups = cells.groupBy(F.col(margin).alias("group")).agg(*[c.alias(name) for name, c in sums.items()])
+    return cells.join(groups, F.col(margin).eqNullSafe(F.col("group"))).drop("group")
 
 
-def rake(totals: np.ndarray, targets: list[np.ndarray], steps: int = 200) -> list[np.ndarray]:
-    """A factor for each group of each margin that brings all margins to their targets."""
-    factors = [np.ones(n) for n in totals.shape]
-    for _ in range(steps):
-        for axis, target in enumerate(targets):
-            others = tuple(k for k in range(totals.ndim) if k != axis)
-            now = (totals * probabilities(factors)).sum(axis=others)
-            scaled = factors[axis] * target / np.where(now > 0, now, 1)
-            factors[axis] = np.where(now > 0, np.clip(scaled, 0.1, 10), 1.0)
-    return factors
+def with_targets(cells: DataFrame, exponent: float = SHARE_EXPONENT) -> DataFrame:
+    """Add each group's target tokens: its share to a power, scaled to the sampled share."""
+    total = cells.agg(F.sum("n")).first()[0] or 1
+    for margin in MARGINS:
+        powers = cells.groupBy(margin).agg(F.pow(F.sum("n") / total, F.lit(exponent)).alias("power"))
+        scale = SAMPLED_SHARE * total / (powers.agg(F.sum("power")).first()[0] or 1)
+        cells = _with_group(cells, margin, **{f"{margin}_target": scale * F.pow(F.sum("n") / total, F.lit(exponent))})
+    return cells
 
 
-def _groups(described: DataFrame, margin: str) -> DataFrame:
-    """The numbered groups of a margin, at most MAX_GROUPS of them."""
-    largest = (described.groupBy(F.col(margin).alias(f"{margin}_name")).agg(F.sum("n_tokens").alias("n"))
-               .orderBy(F.desc("n"), f"{margin}_name").limit(MAX_GROUPS).toPandas())
-    names = [x if isinstance(x, str) else None if pd.isna(x) else str(x) for x in largest.iloc[:, 0]]
-    return described.sparkSession.createDataFrame(
-        list(zip(names, range(len(names)), strict=True)), f"{margin}_name string, {margin}_group int")
+def rake(cells: DataFrame) -> DataFrame:
+    """Add a factor for each group of each margin that brings all margins to their targets.
+
+    ``cells`` has a row for each combination of groups, with its tokens ``n`` and the
+    target of each of its groups. The least of 1 and the factors' product is the
+    cell's ``probability``.
+    """
+    cells = cut_lineage(cells.withColumns({f"{m}_factor": F.lit(1.0) for m in MARGINS} | {
+        "probability": F.lit(1.0)}))
+    total = cells.agg(F.sum("n")).first()[0] or 0
+    for _ in range(MAX_ROUNDS):
+        after = cells.withColumnRenamed("probability", "before")
+        for margin in MARGINS:
+            after = _with_group(after, margin, now=F.sum(F.col("n") * F.least(_product(), F.lit(1.0))))
+            scaled = F.col(f"{margin}_factor") * F.col(f"{margin}_target") / F.col("now")
+            after = cut_lineage(after.withColumn(
+                f"{margin}_factor", F.greatest(F.least(scaled, F.lit(10.0)), F.lit(0.1))).drop("now"))
+        after = after.withColumn("probability", F.least(_product(), F.lit(1.0)))
+        moved = after.agg(F.sum(F.col("n") * F.abs(F.col("probability") - F.col("before")))).first()[0] or 0
+        cells = after.drop("before")
+        if moved <= SETTLED * total:
+            break
+    return cells
 
 
 def weigh(described: DataFrame, exponent: float = SHARE_EXPONENT) -> DataFrame:
@@ -107,32 +126,13 @@ def weigh(described: DataFrame, exponent: float = SHARE_EXPONENT) -> DataFrame:
     sources and languages are groups like any other. An empty table stays
     empty.
     """
-    grouped = described
-    for margin in MARGINS:  # each side holds at most MAX_GROUPS rows
-        grouped = grouped.join(F.broadcast(_groups(described, margin)),
-                               F.col(margin).cast("string").eqNullSafe(F.col(f"{margin}_name")), "left")
-        grouped = grouped.withColumn(f"{margin}_group", F.coalesce(f"{margin}_group", F.lit(MAX_GROUPS)))
-    columns = [f"{m}_group" for m in MARGINS]
-    cells = grouped.groupBy(*columns).agg(F.sum("n_tokens").alias("n")).toPandas()
-    places = [np.unique(cells[c], return_inverse=True) for c in columns]
-    totals = np.zeros([max(len(names), 1) for names, _ in places])
-    totals[tuple(at for _, at in places)] = cells["n"].to_numpy(float) / max(cells["n"].sum(), 1)
-    targets = []
-    for axis in range(len(MARGINS)):
-        shares = totals.sum(axis=tuple(k for k in range(3) if k != axis)) ** exponent
-        targets.append(SAMPLED_SHARE * shares / max(shares.sum(), 1e-9))
-    factors = rake(totals, targets)
-    spark = described.sparkSession
-    for column, (names, _), factor in zip(columns, places, factors, strict=True):
-        rows = [(int(n), float(x)) for n, x in zip(names, factor, strict=False)]
-        table = spark.createDataFrame(rows, f"{column} int, {column}_factor double")
-        grouped = grouped.join(F.broadcast(table), column)
-    weight = F.col(f"{columns[0]}_factor") * F.col(f"{columns[1]}_factor") * F.col(f"{columns[2]}_factor")
+    cells = cut_lineage(described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")))
+    weights = rake(with_targets(cells, exponent)).select(
+        *[F.col(m).alias(f"{m}_group") for m in MARGINS], _product().alias("weight"), "probability")
+    same = [F.col(m).eqNullSafe(F.col(f"{m}_group")) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.lit("mix"), "row.doc_id", "n_tokens"), F.lit(2**40)) / F.lit(2.0**40)
-    return (grouped.withColumn("weight", weight)
-            .withColumn("probability", F.least("weight", F.lit(1.0)))
-            .withColumn("kept", draw < F.col("probability"))
-            .select(*described.columns, "weight", "probability", "kept"))
+    return (described.join(weights, same).drop(*[f"{m}_group" for m in MARGINS])
+            .withColumn("kept", draw < F.col("probability")))
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:

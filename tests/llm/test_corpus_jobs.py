@@ -201,11 +201,17 @@ def test_toxicity_is_learned_from_labels(spark, empty):
     assert toxicity.score_toxicity(empty, table).count() == 0
 
 
-def test_mixture_reaches_its_targets(docs, texts, empty):
+def test_mixture_reaches_its_targets(spark, docs, texts, empty):
     totals = np.random.default_rng(0).random((4, 3, 2))
     totals /= totals.sum()
     targets = [0.5 * np.full(n, 1 / n) for n in totals.shape]
-    chances = mixing.probabilities(mixing.rake(totals, targets)) * totals
+    cells = spark.createDataFrame(
+        [(*map(int, at), float(n), *(float(t[k]) for t, k in zip(targets, at, strict=True)))
+         for at, n in np.ndenumerate(totals)],
+        "source int, lang int, topic int, n double, source_target double, lang_target double, topic_target double")
+    chances = np.zeros(totals.shape)
+    for r in mixing.rake(cells).collect():
+        chances[r.source, r.lang, r.topic] = r.n * r.probability
     for axis, target in enumerate(targets):
         reached = chances.sum(axis=tuple(k for k in range(3) if k != axis))
         assert np.allclose(reached, target, atol=0.02)
@@ -217,6 +223,14 @@ def test_mixture_reaches_its_targets(docs, texts, empty):
     assert mixing.mixture_report(empty).count() == 0
 
 
+def test_every_small_source_is_kept_more_fully(spark):
+    rows = [(i, "a few words", "en", "large" if i < 1500 else f"site{i}") for i in range(3000)]
+    report = mixing.mixture_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    chance = {r.source: r.probability for r in report.collect()}
+    assert len(chance) == 1501
+    assert min(p for source, p in chance.items() if source != "large") > 1.5 * chance["large"]
+
+
 def test_near_vectors_equal_all_pairs(spark):
     random_ = np.random.default_rng(4)
     base = random_.normal(size=(120, 16))
