@@ -8,11 +8,14 @@ twice, groups that are too small for their target are kept whole. The draw is a
 of the document, the same on every run.
 
 Totals and factors stay in tables, with a row for every combination that occurs, so a
-margin may have any number of groups.
+margin may have any number of groups. Topics are found by k-means on all documents. Its
+sums are whole numbers, so they do not depend on the order of the rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,50 +33,94 @@ SAMPLED_SHARE = 0.75
 SETTLED, MAX_ROUNDS = 5e-4, 40
 TOPICS = 8
 TOPIC_BINS = 256
-#: Topic centres are fitted on about so many documents, chosen by a hash of their text.
-TOPIC_SAMPLE = 4000
+TOPIC_STEPS = 20
+#: Usage and centres are whole numbers, with this as length one.
+UNIT = 2**14
 
 
-def _usage(text: str | None) -> np.ndarray:
+def _usage(tokens: list[bytes]) -> bytes:
     """How often a text uses words of each hash bin, damped and scaled to length one."""
-    bins = (word_hashes(words(text)) % np.uint64(TOPIC_BINS)).astype(np.int64)
+    bins = (word_hashes(tokens) % np.uint64(TOPIC_BINS)).astype(np.int64)
     counts = np.sqrt(np.bincount(bins, minlength=TOPIC_BINS))
-    return (counts / max(np.linalg.norm(counts), 1e-9)).astype(np.float32)
-
-
-def topic_centres(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Centres of the corpus's topics by spherical k-means on a bounded sample."""
-    texts = docs.select(F.col(text).alias("text")).where("text is not null")
-    share = min(1.0, TOPIC_SAMPLE / max(texts.count(), 1))
-    usage = F.pandas_udf(lambda x: pd.Series([_usage(t).tobytes() for t in x]), "binary")
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < share * 10**6).limit(2 * TOPIC_SAMPLE)
-    points = sorted(bytes(r[0]) for r in drawn.select(usage("text")).collect())
-    if not points:
-        return np.zeros((1, TOPIC_BINS), np.float32)
-    points = np.frombuffer(b"".join(points), np.float32).reshape(-1, TOPIC_BINS)
-    centres = points[np.linspace(0, len(points) - 1, TOPICS).astype(int)]
-    for _ in range(20):
-        nearest = (points @ centres.T).argmax(axis=1)
-        sums = np.stack([points[nearest == k].sum(axis=0) for k in range(TOPICS)])
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-9), centres)
+    return np.rint(UNIT * counts / max(np.linalg.norm(counts), 1e-9)).astype(np.int16).tobytes()
+
+
+def _points(usage: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(usage), np.int16).reshape(-1, TOPIC_BINS).astype(float)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The topic of each point; products of whole numbers are exact in any order."""
+    return (points @ centres.T).argmax(axis=1)
+
+
+def _sums(described: DataFrame, rows: int, add) -> np.ndarray:
+    """``add`` gives a matrix of ``rows`` rows for some points; its sum over all documents."""
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((rows, TOPIC_BINS), np.int64)
+        for batch in batches:
+            total += add(_points(batch["usage"])).astype(np.int64)
+        yield pd.DataFrame({"place": np.arange(total.size), "total": total.ravel()})
+
+    found = (described.select("usage").mapInPandas(partial, "place int, total long")
+             .groupBy("place").agg(F.sum(F.col("total").cast("double")).alias("total")).toPandas())
+    sums = np.zeros(rows * TOPIC_BINS)
+    sums[found["place"].to_numpy(int)] = found["total"]
+    return sums.reshape(rows, TOPIC_BINS)
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(UNIT * vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
+
+
+def topic_centres(described: DataFrame) -> np.ndarray:
+    """Centres of the corpus's topics by spherical k-means on the usage of all documents.
+
+    It starts from one topic and splits the one with the largest spread, along the bin
+    that varies most, until there are enough. Copies of one text have no spread.
+    """
+    centres = np.zeros((1, TOPIC_BINS))
+    for _ in range(TOPICS + TOPIC_STEPS):
+        def add(points: np.ndarray, centres: np.ndarray = centres) -> np.ndarray:
+            own = (np.arange(len(centres))[:, None] == _nearest(points, centres)).astype(float)
+            sizes = np.repeat(own.sum(axis=1, keepdims=True), TOPIC_BINS, axis=1)
+            return np.concatenate([own @ points, own @ points**2, sizes])
+
+        sums, squares, sizes = np.split(_sums(described, 3 * len(centres), add), 3)
+        moved = np.where(sums.any(axis=1, keepdims=True), _scaled(sums), centres)
+        if len(centres) < TOPICS:
+            means = sums / np.maximum(sizes, 1)
+            spread = np.maximum(squares - sizes * means**2, 0)
+            torn = spread.sum(axis=1).argmax()
+            step = np.zeros(TOPIC_BINS)
+            widest = spread[torn].argmax()
+            step[widest] = np.sqrt(spread[torn, widest] / max(sizes[torn, 0], 1))
+            moved[torn] = _scaled(means[None, torn] - step)[0]
+            moved = np.concatenate([moved, _scaled(means[None, torn] + step)])
+        elif (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
 def describe(docs: DataFrame, text: str = "text") -> DataFrame:
-    """For each row: ``row``, all its columns, source, lang, topic and n_tokens (words and an end)."""
-    centres = docs.sparkSession.sparkContext.broadcast(topic_centres(docs, text))
-
-    @F.pandas_udf("topic int, n_tokens long")
+    """For each row: ``row``, all its columns, source, lang, n_tokens (words and an end) and word usage."""
+    @F.pandas_udf("n_tokens long, usage binary")
     def look(texts: pd.Series) -> pd.DataFrame:
-        usage = np.stack([_usage(t) for t in texts]) if len(texts) else np.zeros((0, TOPIC_BINS))
-        return pd.DataFrame({"topic": (usage @ centres.value.T).argmax(axis=1).astype(np.int32),
-                             "n_tokens": [len(words(t)) + 1 for t in texts]})
+        tokens = [words(t) for t in texts]
+        return pd.DataFrame({"n_tokens": [len(t) + 1 for t in tokens], "usage": [_usage(t) for t in tokens]})
 
     return (docs.select(F.struct("*").alias("row"), "source", "lang", look(text).alias("seen"))
             .select("row", "source", "lang", "seen.*"))
 
 
+def with_topics(described: DataFrame) -> DataFrame:
+    """Described documents with their ``topic`` in place of their word usage."""
+    centres = topic_centres(described)
+    topic = F.pandas_udf(lambda x: pd.Series(_nearest(_points(x), centres).astype(np.int32)), "int")
+    return described.withColumn("topic", topic("usage")).drop("usage")
+
+
 def _product() -> Column:
     return F.col("source_factor") * F.col("lang_factor") * F.col("topic_factor")
 
@@ -120,18 +167,19 @@ def rake(cells: DataFrame) -> DataFrame:
 
 
 def weigh(described: DataFrame, exponent: float = SHARE_EXPONENT) -> DataFrame:
-    """Add ``weight``, ``probability`` and ``kept`` to described documents.
+    """Add ``topic``, ``weight``, ``probability`` and ``kept`` to described documents.
 
     ``described`` is read several times, so it should be a written table. Null
     sources and languages are groups like any other. An empty table stays
     empty.
     """
-    cells = cut_lineage(described.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")))
+    found = with_topics(described)
+    cells = cut_lineage(found.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")))
     weights = rake(with_targets(cells, exponent)).select(
         *[F.col(m).alias(f"{m}_group") for m in MARGINS], _product().alias("weight"), "probability")
     same = [F.col(m).eqNullSafe(F.col(f"{m}_group")) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.lit("mix"), "row.doc_id", "n_tokens"), F.lit(2**40)) / F.lit(2.0**40)
-    return (described.join(weights, same).drop(*[f"{m}_group" for m in MARGINS])
+    return (found.join(weights, same).drop(*[f"{m}_group" for m in MARGINS])
             .withColumn("kept", draw < F.col("probability")))
 
 

@@ -231,6 +231,19 @@ def test_every_small_source_is_kept_more_fully(spark):
     assert min(p for source, p in chance.items() if source != "large") > 1.5 * chance["large"]
 
 
+def test_rare_topics_and_copies_do_not_hide_each_other(spark):
+    draw = random.Random(7)
+    text = lambda k: " ".join(draw.choices([f"t{k}w{j}" for j in range(12)], k=60))
+    rows = [(i, text(0)) for i in range(20)] + [(i, "the same words again") for i in range(20, 12000)]
+    rows += [(i, text(1)) for i in range(12000, 12020)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"source": F.lit("s"), "lang": F.lit("en")})
+    found = [{r.doc_id: r.topic for r in mixing.mixture_report(t).collect()}
+             for t in (table, table.orderBy(F.desc("doc_id")).repartition(3))]
+    assert found[0] == found[1]
+    groups = [{found[0][i] for i in ids} for ids in (range(20), range(20, 12000), range(12000, 12020))]
+    assert not (groups[0] & groups[1] or groups[0] & groups[2] or groups[1] & groups[2])
+
+
 def test_near_vectors_equal_all_pairs(spark):
     random_ = np.random.default_rng(4)
     base = random_.normal(size=(120, 16))
