@@ -28,9 +28,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_text.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    """One row of each group of near duplicates; ids may be null or repeated."""
+    numbered = cut_lineage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    groups = near_text.near_duplicates(numbered.select("number", "row.text"), key="number")
+    return numbered.join(groups.where("kept").select("number"), "number", "left_semi").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

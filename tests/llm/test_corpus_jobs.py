@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoplake.llm import (language_model, line_dedup, mixing, near_text, near_vectors, packing, quality,
                           sharding, token_counts, toxicity)
 
@@ -244,6 +245,16 @@ def test_rare_topics_and_copies_do_not_hide_each_other(spark):
     assert not (groups[0] & groups[1] or groups[0] & groups[2] or groups[1] & groups[2])
 
 
+def test_one_row_of_each_group_stays(spark):
+    draw = random.Random(8)
+    first, second, third = (" ".join(draw.choices(VOCABULARY, k=50)) for _ in range(3))
+    rows = [(1, first), (1, first), (2, first), (None, first), (None, second), (None, second), (None, third), (3, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted([first, second, third])
+
+
 def test_near_vectors_equal_all_pairs(spark):
     random_ = np.random.default_rng(4)
     base = random_.normal(size=(120, 16))
