@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (language_model, line_dedup, mixing, near_text, near_vectors, packing, quality,
-                          sharding, token_counts, toxicity)
+from shoplake.llm import (contamination, filter_audit, language_model, line_dedup, mixing, near_text,
+                          near_vectors, packing, quality, sharding, token_counts, toxicity)
 from shoplake.session import configure
 
 
@@ -83,3 +83,21 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of the documents outside the test fold."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", (_remainder(5) == 1).alias("held_out"))
     return language_model.score(docs)
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which."""
+    marked = contamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = F.array_join("found.items", ",")
+    return marked.select("row.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+                         F.sha2(items, 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order, and the labelled documents lost."""
+    faults = filter_audit.document_faults(_table(spark, folder, "documents"))
+    labels = _table(spark, folder, "labels").groupBy(F.col("doc_id").alias("key")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    filters = {"A": "few_words", "B": "few_different", "C": "capitals", "D": "symbols", "E": "copy"}
+    return filter_audit.filter_interactions(faults.join(labels, "key", "left"), filters,
+                                            {"good_lost": "good", "toxic_lost": "toxic"})
