@@ -55,8 +55,9 @@ def document_faults(docs: DataFrame, key: str = "doc_id", text: str = "text", pa
     faults = cut_lineage(docs.select(
         F.col(key).alias("key"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
         judge(text).alias("faults")).select("key", "part", "faults.*"))
-    firsts = (faults.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-              .where("first < last").select("digest", "first"))
+    # Written, so that the join deals out its rows anew and Spark can split a text with very many copies.
+    firsts = cut_lineage(faults.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+                         .where("first < last").select("digest", "first"))
     return faults.join(firsts, "digest", "left").select(
         "key", "part", "few_words", "few_different", "capitals", "symbols",
         F.coalesce(F.col("key") > F.col("first"), F.lit(False)).alias("copy"))
