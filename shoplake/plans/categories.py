@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake import schema as S
 from shoplake.functions.periods import month_number
-from shoplake.operators.joins import (bounded_broadcast, category_links,
-                                      product_category_pairs, purchase_lines,
+from shoplake.operators.joins import (category_links, product_category_pairs, purchase_lines,
                                       uncategorized_products)
 from shoplake.operators.keys import with_position
+from shoplake.operators.phrases import with_limits_above, with_phrases
 from shoplake.operators.sets import reconcile
 from shoplake.sources.tables import Shop, distinct_lines, load, read_appended, with_columns_of
 from shoplake.session import run_path
@@ -29,8 +30,10 @@ from shoplake.session import run_path
 REPORT_COLUMNS = ["customer_id", "customer_first_name", "category_id", "category_name",
                   "number_purchased"]
 
-# Category rules are a fixed lookup table; this bounds their broadcast.
-MAX_RULES = 10_000
+# Price ceiling, in cents, of rules that set none.
+ANY_PRICE = 2**62
+# Links that rules added, with the rule that did.
+RULE_LINKS = T.StructType([*S.PRODUCT_CATEGORIES.fields, S.CATEGORY_RULES["rule_id"]])
 
 
 def _units_per_customer_product(shop: Shop) -> DataFrame:
@@ -98,18 +101,24 @@ def product_name_variants(shop: Shop) -> DataFrame:
 def rule_links(shop: Shop) -> DataFrame:
     """Every matching (product, rule, category) for the category rules.
 
-    A rule points at every category whose name equals its category_name
-    exactly. The rule table is small and fixed, so it is broadcast (after a
-    size check) and each product is tested against every rule.
+    A rule points at every category whose name equals its category_name exactly.
+    Products meet rules only through texts that their name contains, or through a price
+    ceiling above their price where a rule asks for no text.
     """
     categories = shop.categories.select("category_id", F.col("name").alias("category_name"))
-    rules = shop.category_rules.join(bounded_broadcast(categories), "category_name", "inner")
-    rules = bounded_broadcast(rules, MAX_RULES)
-    products = shop.products.select("product_id", "name", "price")
-    cond = ((rules.name_contains.isNull() | products.name.contains(rules.name_contains))
-            & (rules.price_below.isNull() | (products.price < rules.price_below)))
-    return (products.join(rules, cond, "inner")
-            .select("product_id", "rule_id", "category_id"))
+    rules = shop.category_rules.join(categories, "category_name", "inner")
+    cents = lambda price: (F.col(price) * 100).cast("long")
+    # A missing ceiling is above every price, and a missing price only below that.
+    rules = rules.select("rule_id", "category_id", F.nullif("name_contains", F.lit("")).alias("phrase"),
+                         F.col("name_contains").isNotNull().alias("needs_name"),
+                         F.coalesce(cents("price_below"), F.lit(ANY_PRICE)).alias("limit"))
+    products = shop.products.select("product_id", "name", F.coalesce(cents("price"), F.lit(ANY_PRICE - 1)).alias("cents"))
+    by_text, by_price = rules.where("phrase is not null"), rules.where("phrase is null").drop("phrase")
+    named = (with_phrases(products, "name", by_text.select("phrase")).join(by_text, "phrase")
+             .where("cents < limit"))
+    priced = with_limits_above(products, "cents", by_price.select("limit")).join(by_price, "limit").where("name is not null or not needs_name")
+    columns = ["product_id", "rule_id", "category_id"]
+    return named.select(columns).unionByName(priced.select(columns))
 
 
 def categorize_products(shop: Shop, added: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -117,18 +126,18 @@ def categorize_products(shop: Shop, added: DataFrame | None = None) -> tuple[Dat
 
     Returns ``(matches, new_links)``. New link ids continue after the largest
     existing product_category_id, in (product_id, rule_id, category_id) order,
-    so a rerun assigns the same ids. ``added`` holds links that earlier runs made:
-    they are not made again, and new ids continue after theirs too.
+    so a rerun assigns the same ids. ``added`` holds links that earlier runs made, with
+    their rules: they are not made again, and new ids continue after theirs too.
     """
     matches = rule_links(shop)
     links, new = shop.product_categories.select("product_category_id"), matches
     if added is not None:
         links = links.unionByName(added.select("product_category_id"))
-        new = matches.join(added, ["product_id", "category_id"], "left_anti")
+        new = matches.join(added, ["product_id", "category_id", "rule_id"], "left_anti")
     base = links.select(F.coalesce(F.max("product_category_id"), F.lit(0))).scalar()
     placed = with_position(new, ["product_id", "rule_id", "category_id"], "_pos")
     new_links = placed.select((base + F.col("_pos")).alias("product_category_id"),
-                              "category_id", "product_id")
+                              "category_id", "product_id", "rule_id")
     return matches, new_links
 
 
@@ -173,6 +182,6 @@ def purchase_lines_outer_job(spark: SparkSession, path: str) -> DataFrame:
 def categorize_products_job(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Rule matches; links not made before are appended to the table under ``output``."""
     output = (output or run_path(spark, "categorize_products")) + "/product_categories"
-    matches, new_links = categorize_products(load(spark, path), read_appended(spark, output, S.PRODUCT_CATEGORIES))
-    with_columns_of(new_links, S.PRODUCT_CATEGORIES).write.mode("append").parquet(output)
+    matches, new_links = categorize_products(load(spark, path), read_appended(spark, output, RULE_LINKS))
+    with_columns_of(new_links, RULE_LINKS).write.mode("append").parquet(output)
     return matches

@@ -1,21 +1,31 @@
 """Typed scans of the shop tables and the ``Shop`` bundle.
 
 A shop is stored as one Parquet dataset per table, ``<path>/<table>.parquet``.
-Each table is read with its declared schema from :mod:`shoplake.schema`; a
-file whose columns or types differ fails the read instead of being guessed.
+Each table is read with its declared schema from :mod:`shoplake.schema`. Reading compares
+it with one of the table's files; loading raw exports compares it with all of them.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
+import pandas as pd
+import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplake import schema as S
 from shoplake.session import configure
 
+FILES_PER_TASK = 64
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not have its declared columns and types."""
@@ -33,7 +43,7 @@ def check_schema(found, declared, name: str) -> None:
     for field in declared.fields:
         if field.name not in have:
             problems.append(f"missing column {field.name}")
-        elif have[field.name] != field.dataType:
+        elif have[field.name].simpleString() != field.dataType.simpleString():
             problems.append(
                 f"column {field.name} is {have[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
@@ -41,26 +51,55 @@ def check_schema(found, declared, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def file_schemas(spark: SparkSession, location: str) -> list:
-    """The schema in the footer of every file of a table."""
-    files = spark.read.parquet(location).inputFiles()
+def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The schema of each file as JSON; null if only Spark can open the file or knows its types."""
+    for batch in batches:
+        found = []
+        for file in batch["file"]:
+            try:
+                store, place = FileSystem.from_uri(file)
+                footer = parquet.read_schema(place, filesystem=store)
+                found.append(from_arrow_schema(footer, prefer_timestamp_ntz=True).json())
+            except (OSError, ValueError, pa.ArrowException, PySparkException):
+                found.append(None)
+        yield batch.assign(schema=found)
+
+
+def check_files(spark: SparkSession, location: str, declared: T.StructType, name: str) -> None:
+    """Compare the footer of every file of a table with its declared schema.
+
+    One Spark job reads the footers and returns each different schema once. Files in a
+    store that only Spark's own readers can open are compared from the driver.
+    """
+    files = spark.read.schema(declared).parquet(location).inputFiles()
+    footers = (spark.createDataFrame([(file,) for file in files], "file string")
+               .repartition(-(-len(files) // FILES_PER_TASK) or 1)
+               .mapInPandas(_read_footers, "file string, schema string"))
+    kinds = footers.groupBy("schema", F.when(F.col("schema").isNull(), F.col("file")).alias("unread")).agg(
+        F.min("file").alias("file")).collect()
+    for kind in kinds:
+        if kind.schema is not None:
+            check_schema(T.StructType.fromJson(json.loads(kind.schema)), declared, f"{name} ({kind.file})")
     with ThreadPoolExecutor(16) as pool:
-        return list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+        unread = [kind.unread for kind in kinds if kind.schema is None]
+        for file, found in zip(unread, pool.map(lambda x: spark.read.parquet(x).schema, unread), strict=True):
+            check_schema(found, declared, f"{name} ({file})")
 
 
 def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
     """Read one shop table with its declared schema.
 
     With ``check`` the footers of all files are compared with the declared schema
-    first: a column that one file lacks would otherwise read as nulls.
-    The scan itself always uses the declared schema, so projections and
-    filters prune columns and reach the Parquet reader.
+    first: a column that one file lacks would otherwise read as nulls. Without it,
+    only one file is looked at. The scan itself always uses the declared schema, so
+    projections and filters prune columns and reach the Parquet reader.
     """
     declared = S.TABLES[name]
     location = table_path(path, name)
     if check:
-        for found in file_schemas(spark, location):
-            check_schema(found, declared, name)
+        check_files(spark, location, declared, name)
+    else:
+        check_schema(spark.read.parquet(location).schema, declared, name)
     return spark.read.schema(declared).parquet(location)
 
 
@@ -87,7 +126,7 @@ class Shop:
         if name not in self._tables:
             if self.path is None:
                 raise KeyError(f"table {name} was not given and no path is set")
-            self._tables[name] = read_table(self.spark, self.path, name)
+            self._tables[name] = read_table(self.spark, self.path, name, check=False)
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
