@@ -1,26 +1,16 @@
-"""An all-time daily sales table kept current by merging in new item lines.
-
-Layout under the table folder, both partitioned by ``month_number`` (a
-month holds enough rows to make reasonably sized files; day partitions would
-scatter the table over thousands of tiny ones):
-
-* ``lines/``: every distinct item line loaded so far, with its day;
-* ``daily/``: product sales per product, purchase name and day.
-
-A run receives new item lines. It finds the months they touch, also those where
-lines with the same ids were stored before their order was re-dated. It rebuilds
-those months' days from the stored lines plus the new ones, which replace stored
-lines with the same id, and overwrites just those partitions. Each month also
-holds one placeholder row without ids, so that a month which lost all its lines is
-overwritten too. Rows
-are rebalanced by month before writing, so AQE merges small partitions and
-splits large ones into evenly sized files.
-
-The daily table is written before the line ledger, and both are derived
-from the same merged lines, so a run stopped half way and run again gives
-the same tables and counts no line twice. The merged lines are checkpointed
-before writing, so the partitions being replaced are not read by the write
-itself.
+"""Daily sales totals kept current from new item lines, and reports read from them.
+
+Two tables are kept and always change together (:mod:`shoplake.sources.kept`):
+
+* ``lines``: every distinct item line loaded so far, with its day, in parts by ranges of
+  the line id. New lines have new ids and late copies near ones, so a run looks for
+  earlier copies of its lines in few parts.
+* ``days``: sales per product, purchase name and day, in parts by month.
+
+A run adds its lines to the totals of their days and takes away what earlier copies of
+the same lines had added there, for example before their order was re-dated. Only the
+months and id ranges that this touches are read and written. A run that stops half way
+has changed nothing; a repeated run finds its lines and changes no total.
 """
 
 from __future__ import annotations
@@ -30,57 +20,89 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake import schema as S
-from shoplake.functions.periods import day_number, month_number
-from shoplake.sources.tables import load, read_appended
+from shoplake.functions.periods import day_number, month_number, period_number
+from shoplake.plans.sales import DEFAULT_END, DEFAULT_START, check_parameters, dated_lines
 from shoplake.session import cut_lineage, run_path
+from shoplake.sources.kept import KeptTables
+from shoplake.sources.tables import Shop, load
 
-LINE_SCHEMA = T.StructType(list(S.ORDER_ITEMS.fields) + [
-    T.StructField("day_number", T.LongType()), T.StructField("month_number", T.LongType())])
-DAILY_SCHEMA = T.StructType([
+#: Line ids in one part; about 200 MB where ids have few gaps.
+ID_RANGE = 2**22
+LINE_SCHEMA = T.StructType([*S.ORDER_ITEMS.fields, T.StructField("day", T.DateType())])
+DAY_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("product_name", T.StringType()),
-    T.StructField("product_sales_revenue", S.MONEY_SUM),
-    T.StructField("quantity_sold", T.LongType()),
-    T.StructField("day_number", T.LongType()),
-    T.StructField("month_number", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("revenue", S.MONEY_SUM),
+    T.StructField("units", T.LongType()),
+    T.StructField("lines", T.LongType()),
 ])
 
 
-def daily_sales(lines: DataFrame) -> DataFrame:
-    """Sales per product, purchase name and day of already distinct dated lines."""
-    return lines.groupBy("product_id", "product_name", "day_number", "month_number").agg(
-        F.sum("price").cast("decimal(20,2)").alias("product_sales_revenue"),
-        F.sum(F.col("quantity").cast("bigint")).alias("quantity_sold"))
-
-
-def merge_new_lines(spark: SparkSession, table: str, new_items: DataFrame,
-                    orders: DataFrame) -> None:
-    """Merge ``new_items`` (order_items rows) into the daily sales table at ``table``."""
-    dated = cut_lineage(new_items.join(orders.select("order_id",
-                                                     day_number("order_date").alias("day_number"),
-                                                     month_number("order_date").alias("month_number")),
-                                       "order_id", "inner")
-                        .select(*LINE_SCHEMA.names).dropDuplicates())
-    ids = dated.select("order_item_id")
-    stored = read_appended(spark, table + "/lines", LINE_SCHEMA).where("order_item_id is not null")
-    touched = cut_lineage(dated.select("month_number").unionByName(
-        stored.join(ids, "order_item_id", "left_semi").select("month_number")).distinct())
-    kept = (stored.join(touched, "month_number", "left_semi")
-            .join(ids, "order_item_id", "left_anti"))
-    merged = cut_lineage(kept.select(*LINE_SCHEMA.names).unionByName(dated)
-                         .unionByName(touched, allowMissingColumns=True))
-    daily = (daily_sales(merged.where("order_item_id is not null"))
-             .unionByName(touched, allowMissingColumns=True).select(*DAILY_SCHEMA.names))
-    for rows, folder in ((daily, "/daily"), (merged, "/lines")):
-        (rows.hint("rebalance", "month_number").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month_number").parquet(table + folder))
+def _tables(spark: SparkSession, folder: str) -> KeptTables:
+    return KeptTables(spark, folder, {"lines": LINE_SCHEMA, "days": DAY_SCHEMA})
+
+
+def _parts(rows: DataFrame) -> list[int]:
+    return [row.part for row in rows.select("part").distinct().collect()]
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("product_id", "product_name", "day", "part").agg(
+        *[F.sum(x).cast(DAY_SCHEMA[x].dataType).alias(x) for x in ("revenue", "units", "lines")])
+
+
+def merge_new_lines(spark: SparkSession, table: str, new_items: DataFrame, orders: DataFrame) -> None:
+    """Merge ``new_items`` (order_items rows) into the totals kept at ``table``."""
+    kept = _tables(spark, table)
+    new = cut_lineage(new_items.join(orders.select("order_id", F.to_date("order_date").alias("day")), "order_id")
+                      .select(*LINE_SCHEMA.names).dropDuplicates()
+                      .withColumn("part", F.floor(F.col("order_item_id") / ID_RANGE)))
+    ranges = _parts(new)
+    stored = kept.read("lines", ranges)
+    ids = new.select("order_item_id")
+    earlier = stored.join(ids, "order_item_id", "left_semi").select(new.columns)
+    signed = new.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
+    changes = cut_lineage(_totals(signed.select(
+        "product_id", "product_name", "day", month_number("day").alias("part"),
+        (F.col("price") * F.col("sign")).alias("revenue"), (F.col("quantity").cast("long") * F.col("sign")).alias("units"),
+        F.col("sign").alias("lines"))).where("revenue != 0 or units != 0 or lines != 0"))
+    months = _parts(changes)
+    # Totals that fall to no lines stay as rows of zeros, so that a month is never left without rows.
+    days = _totals(kept.read("days", months).unionByName(changes))
+    lines = stored.join(ids, "order_item_id", "left_anti").select(new.columns).unionByName(new)
+    kept.change(kept.last_change() + 1, {"days": (days, months), "lines": (lines, ranges)})
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:
     """The maintained daily sales table (empty before the first run)."""
-    daily = read_appended(spark, table + "/daily", DAILY_SCHEMA).where("product_id is not null")
-    return daily.select("product_id", "product_name", "day_number", "product_sales_revenue",
-                        "quantity_sold")
+    return _tables(spark, table).read("days").where("lines > 0").select(
+        "product_id", "product_name", day_number("day").alias("day_number"),
+        F.col("revenue").alias("product_sales_revenue"), F.col("units").alias("quantity_sold"))
+
+
+def sales_from_totals(shop: Shop, table: str, start, end, interval: str) -> DataFrame:
+    """The product sales report of a range, read from the daily totals at ``table``.
+
+    Whole days come from the totals, of which only the months in the range are read. The
+    range ends with the first instant of its end date, so lines of that instant come from
+    the shop's tables. The result equals the report over all lines, as long as the totals
+    hold all of them.
+    """
+    first, last = check_parameters(start, end, interval)
+    kept = _tables(shop.spark, table)
+    month = lambda date: date.year * 100 + date.month
+    months = {part for part in kept.parts("days") if month(first) <= part <= month(last)}
+    days = (kept.read("days", months)
+            .where((F.col("day") >= F.lit(first.date())) & (F.col("day") < F.lit(last.date())) & (F.col("lines") > 0))
+            .select("product_id", "product_name", "day", "revenue", "units"))
+    instant = dated_lines(shop, last, last) if first <= last else dated_lines(shop, last, last).limit(0)
+    rows = days.unionByName(instant.select(
+        "product_id", "product_name", F.to_date("order_date").alias("day"), F.col("price").alias("revenue"),
+        F.col("quantity").cast("long").alias("units")))
+    return (rows.groupBy("product_id", "product_name", period_number("day", interval).alias(f"{interval}_number"))
+            .agg(F.sum("revenue").cast("decimal(20,2)").alias("product_sales_revenue"),
+                 F.sum("units").alias("quantity_sold")))
 
 
 def sales_by_day_incremental_job(spark: SparkSession, path: str,
@@ -90,3 +112,21 @@ def sales_by_day_incremental_job(spark: SparkSession, path: str,
     table = table or run_path(spark, "sales_by_day_incremental")
     merge_new_lines(spark, table, shop.order_items, shop.shop_orders)
     return read_daily(spark, table)
+
+
+def _from_totals_job(spark: SparkSession, path: str, table: str | None, interval: str) -> DataFrame:
+    shop = load(spark, path)
+    if table is None:
+        table = run_path(spark, "sales_from_totals")
+        merge_new_lines(spark, table, shop.order_items, shop.shop_orders)
+    return sales_from_totals(shop, table, DEFAULT_START, DEFAULT_END, interval)
+
+
+def weekly_sales_from_totals_job(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """The weekly sales report from kept daily totals; without ``table`` these are made first."""
+    return _from_totals_job(spark, path, table, "week")
+
+
+def monthly_sales_from_totals_job(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """The monthly sales report from kept daily totals; without ``table`` these are made first."""
+    return _from_totals_job(spark, path, table, "month")
