@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import (analytics, categories, history, incremental, lookups, maintenance,
+from shoplake.plans import (analytics, catalogue, categories, history, incremental, lookups, maintenance,
                             order_changes, orders, returning, sales)
 from shoplake.streaming import jobs as streams
 
@@ -95,5 +95,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "build_clean_shop": maintenance.build_clean_shop_job,
     "delivery_backlog_by_day": order_changes.delivery_backlog_by_day_job,
     "restate_monthly_sales": order_changes.restate_monthly_sales_job,
+    "import_catalogue": catalogue.import_catalogue_job,
+    "redate_orders": order_changes.redate_orders_job,
+    "order_history_pages": history.order_history_pages_job,
+    "weekly_sales_from_totals": incremental.weekly_sales_from_totals_job,
+    "monthly_sales_from_totals": incremental.monthly_sales_from_totals_job,
     "predict_returning_customers": returning.predict_returning_customers_job,
 }

@@ -1,6 +1,6 @@
-"""Reports on what the order change feed did: the delivery backlog and re-dated sales.
+"""What changes of orders did: the delivery backlog, re-dated sales and corrected dates.
 
-Both take the last change of each order (or order and day) as the maximum of
+The reports take the last change of each order (or order and day) as the maximum of
 ``(changed_at, update_id)``. A change delivered twice does not alter a maximum, so
 copies need no removal, and the maximum is formed before the shuffle.
 """
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shoplake import schema as S
 from shoplake.functions.labels import VALID_STATUSES
 from shoplake.functions.periods import month_number
+from shoplake.functions.timeutil import local_to_utc
+from shoplake.operators.mutations import update_rows
 from shoplake.session import run_path
 from shoplake.sources.tables import Shop, distinct_lines, load, with_columns_of, write_table
 
@@ -106,3 +108,23 @@ def restate_monthly_sales_job(spark: SparkSession, path: str, output: str | None
     redated = with_columns_of(dated.withColumn("order_date", F.col("new_date")), S.SHOP_ORDERS)
     write_table(redated, output or run_path(spark, "restate_monthly_sales"), "shop_orders")
     return restated_monthly_sales(shop.order_items, dated)
+
+
+def redate_orders(orders: DataFrame, ids: DataFrame, zone: str = "America/Los_Angeles") -> DataFrame:
+    """``orders`` with the dates of some read as local time of ``zone`` and moved to UTC.
+
+    ``ids`` has one column of order ids. Repeated ids count once, and ids that name no
+    order change nothing.
+    """
+    wrong = orders.join(ids.toDF("order_id").distinct(), "order_id", "left_semi")
+    return update_rows(orders, wrong.select("order_id", local_to_utc("order_date", zone).alias("order_date")), "order_id")
+
+
+def redate_orders_job(spark: SparkSession, path: str, output: str | None = None, ids: DataFrame | None = None) -> DataFrame:
+    """Write the orders with the dates of ``ids`` corrected; by default of every id divisible by ten.
+
+    Dates are always taken from the stored orders, so a repeated run shifts none twice.
+    """
+    orders = load(spark, path).shop_orders
+    ids = orders.where("order_id % 10 = 0").select("order_id") if ids is None else ids
+    return write_table(redate_orders(orders, ids), output or run_path(spark, "redate_orders"), "shop_orders")
