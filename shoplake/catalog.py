@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import (analytics, catalogue, categories, history, incremental, lookups, maintenance,
-                            order_changes, orders, returning, sales)
+from shoplake.plans import (analytics, catalogue, categories, extract, history, incremental, lookups,
+                            maintenance, order_changes, orders, returning, sales)
 from shoplake.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -96,6 +96,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "delivery_backlog_by_day": order_changes.delivery_backlog_by_day_job,
     "restate_monthly_sales": order_changes.restate_monthly_sales_job,
     "import_catalogue": catalogue.import_catalogue_job,
+    "merge_duplicate_catalogue": catalogue.merge_duplicate_catalogue_job,
+    "suggest_category_rules": catalogue.suggest_category_rules_job,
+    "extract_test_shop": extract.extract_test_shop_job,
     "redate_orders": order_changes.redate_orders_job,
     "order_history_pages": history.order_history_pages_job,
     "weekly_sales_from_totals": incremental.weekly_sales_from_totals_job,

@@ -1,9 +1,12 @@
-"""Take a supplier's parts list into the shop's catalogue.
+"""Keep the catalogue: take in a supplier's parts, merge duplicates, suggest category rules.
 
-Every part becomes a new product, linked to the categories named like its type; missing
+Importing: every part becomes a new product, linked to the categories named like its type; missing
 categories are made. New products, categories and links are added together or not at all
 (:mod:`shoplake.sources.kept`), beside a record of the parts that made them. Parts taken in
 before are left alone, so a list can be imported again, also after a stop.
+
+Merging: products and categories that were entered more than once are reduced to the
+oldest, and everything that names the others is pointed there.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake import schema as S
+from shoplake.operators.joins import category_links
 from shoplake.operators.mutations import append_rows, split_lines
+from shoplake.operators.phrases import with_phrases
 from shoplake.session import cut_lineage, run_path
 from shoplake.sources.kept import KeptTables
-from shoplake.sources.tables import Shop, load
+from shoplake.sources.tables import Shop, load, write_table
 
 #: Longest name of a product or category, in characters.
 MAX_NAME = 100
@@ -90,3 +95,100 @@ def import_catalogue_job(spark: SparkSession, path: str, output: str | None = No
     """Import the parts list stored beside the shop; one row for each part accepted."""
     parts = spark.read.parquet(f"{path.rstrip('/')}/part.parquet")
     return import_parts(load(spark, path), parts, output or run_path(spark, "import_catalogue"))
+
+
+def _duplicates(rows: DataFrame, key: str, *same: str) -> DataFrame:
+    """(row_id, kept_id) of rows that agree in name and ``same`` with one of a smaller key.
+
+    Names are compared without case and without blanks or tabs at their ends.
+    """
+    name = F.lower(F.btrim("name", F.lit(" \t")))
+    rows = rows.select(F.col(key).alias("row_id"), name.alias("plain"), *same).where("plain != ''")
+    kept = rows.groupBy("plain", *same).agg(F.min("row_id").alias("kept_id"), F.max("row_id").alias("last"))
+    return rows.join(kept.where("kept_id < last"), ["plain", *same]).where("row_id > kept_id").select("row_id", "kept_id")
+
+
+def _pointed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """``rows`` with the ids of removed rows in ``column`` replaced by the kept ones."""
+    joined = rows.join(merged.select(F.col("row_id").alias(column), "kept_id"), column, "left")
+    return joined.withColumn(column, F.coalesce("kept_id", column)).select(rows.columns)
+
+
+def merge_duplicates(shop: Shop) -> tuple[Shop, DataFrame]:
+    """The shop without duplicate products, categories and links, and what was removed.
+
+    Products are duplicates if name and price agree, categories if their names do. Links
+    that then join the same product and category are reduced to the one with the smallest
+    id. The report has table_name, row_id and the kept_id that stands for the row. Merging
+    again removes nothing.
+    """
+    products = cut_lineage(_duplicates(shop.products, "product_id", "price"))
+    categories = cut_lineage(_duplicates(shop.categories, "category_id"))
+
+    links = _pointed(_pointed(shop.product_categories, "product_id", products), "category_id", categories)
+    kept_links = links.groupBy("product_id", "category_id").agg(F.min("product_category_id").alias("kept_id"))
+    links = cut_lineage(links.join(kept_links, ["product_id", "category_id"]))
+    removed_links = links.where("product_category_id > kept_id").select(
+        F.col("product_category_id").alias("row_id"), "kept_id")
+
+    # Only entries that name a removed product are shuffled; their places tell where they go.
+    entries = shop.baskets.select("basket_id", F.posexplode("product_ids").alias("place", "row_id"))
+    entries = entries.join(products, "row_id").groupBy("basket_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "kept_id"))).alias("new"))
+    baskets = shop.baskets.join(entries, "basket_id", "left").withColumn("product_ids", F.when(
+        F.col("new").isNotNull(), F.transform("product_ids", lambda x, place: F.coalesce(F.col("new")[place], x)))
+        .otherwise(F.col("product_ids")))
+
+    names = shop.categories.select("category_id", "name")
+    renamed = (names.join(categories, names.category_id == categories.row_id).select("kept_id", F.col("name").alias("category_name"))
+               .join(names.select(F.col("category_id").alias("kept_id"), F.col("name").alias("kept_name")), "kept_id")
+               .select("category_name", "kept_name").distinct())
+    rules = shop.category_rules.join(renamed, "category_name", "left").withColumn(
+        "category_name", F.coalesce("kept_name", "category_name"))
+
+    gone = lambda merged, key: merged.select(F.col("row_id").alias(key))
+    merged = shop.replace(
+        products=shop.products.join(gone(products, "product_id"), "product_id", "left_anti"),
+        categories=shop.categories.join(gone(categories, "category_id"), "category_id", "left_anti"),
+        product_categories=links.where("product_category_id = kept_id").select(S.PRODUCT_CATEGORIES.names),
+        order_items=_pointed(shop.order_items, "product_id", products),
+        baskets=baskets.select(S.BASKETS.names), category_rules=rules.select(S.CATEGORY_RULES.names))
+    removed = {"products": products, "categories": categories, "product_categories": removed_links}
+    return merged, reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("table_name"), "row_id", "kept_id") for name, rows in removed.items()])
+
+
+def merge_duplicate_catalogue_job(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Write the six tables that name products or categories after the merge; report the removed rows."""
+    merged, removed = merge_duplicates(load(spark, path))
+    output = output or run_path(spark, "merge_duplicate_catalogue")
+    for name in ("products", "categories", "product_categories", "order_items", "baskets", "category_rules"):
+        write_table(merged.table(name), output, name)
+    return removed
+
+
+def suggest_category_rules(shop: Shop, min_products: int = 10, min_percent: int = 90) -> DataFrame:
+    """Words in product names that nearly always go with one category.
+
+    A word suggests a category name if at least ``min_products`` products with a category
+    contain it, and at least ``min_percent`` of these are in a category of that name.
+    Words match anywhere in a name, as category rules do. Rules that the shop has
+    already, without a price ceiling, are left out.
+    """
+    named = category_links(shop).select("product_id", "category_name").distinct()
+    products = shop.products.select("product_id", "name").join(named.select("product_id").distinct(), "product_id", "left_semi")
+    words = products.select(F.explode(F.split("name", "[ \t]+")))
+    found = cut_lineage(with_phrases(products, "name", words, "name_contains").select("product_id", "name_contains"))
+    frequent = found.groupBy("name_contains").agg(F.count("*").alias("matched_products")).where(
+        F.col("matched_products") >= min_products)
+    correct = (found.join(frequent, "name_contains", "left_semi").join(named, "product_id")
+               .groupBy("name_contains", "category_name").agg(F.count("*").alias("correct_products")))
+    known = shop.category_rules.where("price_below is null").select("name_contains", "category_name")
+    return (correct.join(frequent, "name_contains")
+            .where(100 * F.col("correct_products") >= min_percent * F.col("matched_products"))
+            .join(known, ["name_contains", "category_name"], "left_anti")
+            .select("name_contains", "category_name", "matched_products", "correct_products"))
+
+
+def suggest_category_rules_job(spark: SparkSession, path: str) -> DataFrame:
+    return suggest_category_rules(load(spark, path))

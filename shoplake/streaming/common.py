@@ -8,13 +8,15 @@
 * Sinks write each micro-batch to its own ``batch_id=N`` folder with
   overwrite, so a batch replayed after a failure replaces its own output
   instead of adding to it (exactly-once on top of the checkpoint).
-* Aggregates emitted in update mode are merged on read: the current value of
-  a key is its row from the newest batch (:func:`latest_by_batch`).
+* Aggregates emitted in update mode are merged into a kept table, of which a
+  batch rewrites only the parts that it changes (:func:`merge_batch`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake import schema as S
-from shoplake.session import configure
+from shoplake.session import configure, cut_lineage
+from shoplake.sources.kept import KeptTables
 
 # Keyed state (seen line ids, running aggregates) lives in RocksDB so that it
 # spills to local disk instead of the executor heap and is snapshotted with
@@ -91,9 +94,14 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
         raise
 
 
-def latest_by_batch(df: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the row from the newest batch (update-mode outputs merged on read)."""
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    newest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def merge_batch(kept: KeptTables, name: str, batch: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Put a batch's rows, with their ``part``, in place of those with the same keys.
+
+    Only the parts in the batch are rewritten. Keys may be null.
+    """
+    batch = cut_lineage(batch)
+    parts = [row.part for row in batch.select("part").distinct().collect()]
+    new = batch.select(*[F.col(key).alias(f"_{key}") for key in keys])
+    same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    others = kept.read(name, parts, before=batch_id).join(new, same, "left_anti")
+    kept.change(batch_id, {name: (others.unionByName(batch), parts)})
