@@ -52,7 +52,8 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 class Index:
     """Coarse centres, and the codebook of residuals for each subspace."""
 
-    def __init__(self, sample: np.ndarray, lists: int):
+    def __init__(self, sample: np.ndarray, lists: int, probes: int):
+        self.probes = probes
         self.centres = _centres(sample, lists)
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         residuals = sample - self.centres[_nearest(sample, self.centres)]
@@ -70,7 +71,7 @@ class Index:
     def visits(self, units: np.ndarray) -> np.ndarray:
         """The lists that each query looks into."""
         near = (units @ self.centres.T - (self.centres**2).sum(axis=1) / 2)
-        return np.argsort(-near, axis=1)[:, :PROBES]
+        return np.argsort(-near, axis=1)[:, :self.probes]
 
     def estimate(self, queries: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """Cosine of each query with each coded vector of list ``at``, from tables."""
@@ -103,7 +104,10 @@ def _groups_in(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _links(classes: DataFrame, index: Index) -> DataFrame:
-    """(node, other, n): n vectors are linked with node; other is in node's group."""
+    """(node, other, n): n vectors are linked with node; other is in node's group.
+
+    A link counts for both of its vectors, even if only one of them visits the other's list.
+    """
     shared = classes.sparkSession.sparkContext.broadcast(index)
     kind = classes.schema["node"].dataType.simpleString()
 
@@ -114,15 +118,16 @@ def _links(classes: DataFrame, index: Index) -> DataFrame:
             if not good.any():
                 continue
             own, codes, error = index.encode(units)
+            visits = index.visits(units).astype(np.int32)
             rows = batch.loc[good, ["node", "copies"]].assign(
-                unit=[u.tobytes() for u in units], code=[c.tobytes() for c in codes], error=error)
-            yield rows.assign(list=own, stored=True)
-            visits = index.visits(units)
+                unit=[u.tobytes() for u in units], code=[c.tobytes() for c in codes], error=error, own=own)
+            yield rows.assign(list=own, stored=True, visits=[v.tobytes() for v in visits])
             yield rows.iloc[np.repeat(np.arange(len(rows)), visits.shape[1])].assign(
-                list=visits.ravel(), code=b"", stored=False)
+                list=visits.ravel(), code=b"", stored=False, visits=b"")
 
     placed = cut_lineage(classes.mapInPandas(
-        place, f"node {kind}, copies long, unit binary, code binary, error double, list int, stored boolean"))
+        place, f"node {kind}, copies long, unit binary, code binary, error double, own int, "
+               "list int, stored boolean, visits binary"))
     sizes = placed.groupBy("list").agg(
         F.ceil(F.count_if("stored") / BLOCK).cast("int").alias("stored_blocks"),
         F.ceil(F.count_if(~F.col("stored")) / BLOCK).cast("int").alias("query_blocks"))
@@ -146,18 +151,24 @@ def _links(classes: DataFrame, index: Index) -> DataFrame:
             guess = index.estimate(asked, int(stored["list"].iloc[0]), matrix(stored["code"], np.uint8))
             i, j = np.nonzero(guess + stored["error"].to_numpy() >= MIN_COSINE - 1e-9)
             linked = np.zeros(guess.shape, bool)
+            names, lists, visits = stored["node"].to_numpy(), queries["own"].to_numpy(), matrix(stored["visits"], np.int32)
+            # Links that the stored vector's own search won't meet, as it doesn't visit the query's list.
+            unseen = np.zeros(len(names))
             for start in range(0, len(i), 100_000):
                 a, b = i[start:start + 100_000], j[start:start + 100_000]
-                linked[a, b] = np.einsum("ij,ij->i", asked[a], held[b]) >= MIN_COSINE
-            linked &= queries["node"].to_numpy()[:, None] != stored["node"].to_numpy()
+                near = np.einsum("ij,ij->i", asked[a], held[b]) >= MIN_COSINE
+                near &= queries["node"].to_numpy()[a] != names[b]
+                a, b = a[near], b[near]
+                linked[a, b] = True
+                once = (visits[b] != lists[a, None]).all(axis=1)
+                unseen += np.bincount(b[once], queries["copies"].to_numpy()[a[once]], len(names))
             if linked.any():
                 of_query, of_stored = _groups_in(linked)
-                names = stored["node"].to_numpy()
-                hit, moved = linked.any(axis=1), of_stored != np.arange(len(names))
+                hit, moved = linked.any(axis=1), (of_stored != np.arange(len(names))) | (unseen > 0)
                 yield pd.DataFrame({
                     "node": np.r_[queries["node"].to_numpy()[hit], names[moved]],
                     "other": names[np.r_[of_query[hit], of_stored[moved]]],
-                    "n": np.r_[(linked @ stored["copies"].to_numpy())[hit], np.zeros(moved.sum(), np.int64)]})
+                    "n": np.r_[(linked @ stored["copies"].to_numpy())[hit], unseen[moved].astype(np.int64)]})
 
     return (dealt.repartition("task").sortWithinPartitions("task")
             .mapInPandas(search, f"node {kind}, other {kind}, n long"))
@@ -170,7 +181,7 @@ def build_index(vectors: DataFrame) -> Index | None:
     good, sample = _units(drawn["vector"], int(lengths.mode().max()) if len(lengths) else None)
     if not good.any():
         return None
-    return Index(sample, min(MAX_LISTS, max(1, int(2 * vectors.count() ** 0.5))))
+    return Index(sample, min(MAX_LISTS, max(1, int(2 * vectors.count() ** 0.5))), PROBES)
 
 
 def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:

@@ -272,6 +272,25 @@ def test_near_vectors_equal_all_pairs(spark):
     assert near_vectors.near_duplicates(table.where("vec_id < 0")).count() == 0
 
 
+def test_links_count_for_both_vectors_when_few_lists_are_visited(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "PROBES", 4)
+    random_ = np.random.default_rng(6)
+    base = random_.normal(size=(1500, 24))
+    noise = lambda size: random_.normal(size=(1500, 24)) * size
+    vectors = np.concatenate([base, base + noise(0.3), base + noise(0.45)])  # about 130 lists
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in near_vectors.near_duplicates(table).collect()}
+    found, there = np.array([links[i] for i in range(len(vectors))]), linked.sum(axis=1)
+    assert (found <= there).all() and found.sum() >= 0.9 * there.sum() > 1000
+    # Vectors with one possible link are found by both ends or by none.
+    ends = [(i, linked[i].argmax()) for i in np.flatnonzero(there == 1)]
+    pairs = [(i, j) for i, j in ends if there[j] == 1]
+    assert len(pairs) > 100 and all(found[i] == found[j] for i, j in pairs)
+
+
 def test_language_model_counts_and_probabilities(docs, texts, empty):
     split = docs.withColumn("held_out", F.col("doc_id") % 4 == 1)
     counts = Counter()
