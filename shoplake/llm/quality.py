@@ -1,10 +1,12 @@
 """Quality rules: repetition and length, and how far a text is from its language.
 
 Two histograms describe a text: its characters by class, and how often it uses the
-most common words of its language. Each language's reference is the sum of the
-histograms of all its texts that pass the plain rules. A text is rejected when its
-Jensen-Shannon distance to the reference is too large. Texts below a minimum length
-are not judged this way, as their histograms are mostly chance.
+most common words of its language, which are counted over the whole corpus. Each
+language's reference is the sum of the histograms of all its texts that pass the plain
+rules. Texts without a language or in a rare one are compared by characters alone, with
+the sum over all texts. A text is rejected when its Jensen-Shannon distance to the
+reference is too large. Texts below a minimum length are not judged this way, as their
+histograms are mostly chance.
 
 Everything runs as SQL functions; a text's own measures are taken in one pass.
 """
@@ -13,19 +15,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.text import BLANK
 from shoplake.session import cut_lineage
 
-#: The twenty most common words of each language that has a reference.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it as was with be by on are at this from",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "es": "de la que el en y a los del se las por un para con no una su al lo",
-    "fr": "de la le et les des en un du une que est pour qui dans par au sur ne se",
-}
+#: How many of a language's most common words a text is compared by.
+COMMON_WORDS = 20
+#: A language with at least one in so many texts has references of its own.
+TEXTS_OF_LANGUAGE = 1000
 #: Character classes; what is in none of them forms one more class.
 CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"\s", r"[.,;:'()-]")
 
@@ -36,7 +35,7 @@ MAX_REPEATED_PERCENT = 20
 MIN_CHARACTERS_COMPARED = 200
 MIN_WORDS_COMPARED = 60
 MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.30
+MAX_WORD_DISTANCE = 0.34
 
 
 def _let(value: Column, body) -> Column:
@@ -71,32 +70,50 @@ def _repeated_words(words: Column) -> Column:
         F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
 
 
+def _words(content: Column) -> Column:
+    return F.array_remove(F.split(content, BLANK + "+"), "")
+
+
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """(lang, listed): the most common words of every language that is not rare.
+
+    Words are counted over all texts as they are written. There are at most
+    ``TEXTS_OF_LANGUAGE`` rows.
+    """
+    docs = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    texts = docs.agg(F.count("*")).first()[0]
+    frequent = (docs.where("lang != ''").groupBy("lang").agg(F.count("*").alias("texts"))
+                .where(F.col("texts") * TEXTS_OF_LANGUAGE >= texts).select("lang"))
+    counts = docs.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+    return top.join(frequent, "lang").groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("listed"))
+
+
 def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Two columns for each row: ``row``, all of its columns, and ``measures``, what was found.
 
-    ``measures`` is a struct of counts and histograms. A null text counts as empty; the usage of common words is null for languages
-    that have no list.
+    ``measures`` is a struct of counts and histograms. A null text counts as empty; the
+    usage of common words is null for rare languages and without one.
     """
+    listed = F.broadcast(cut_lineage(common_words(docs, text, lang)))
     content = F.coalesce(F.col(text), F.lit(""))
     without = lambda value, pattern: F.regexp_replace(value, pattern, "")
     # Most characters are small letters: all other classes are counted in what is left.
     read = docs.select(
         F.struct("*").alias("row"), content.alias("content"), F.col(lang).alias("lang"),
-        F.array_remove(F.split(content, BLANK + "+"), "").alias("words"),
-        without(content, CHARACTER_CLASSES[0] + "+").alias("left"))
+        _words(content).alias("words"),
+        without(content, CHARACTER_CLASSES[0] + "+").alias("left")).join(listed, "lang", "left")
     content, words, left = F.col("content"), F.col("words"), F.col("left")
     count = lambda pattern: F.length(left) - F.length(without(left, pattern))
     lines = F.filter(F.split(content, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     small = F.length(content) - F.length(left)
     classes = [small, *[count(c + "+") for c in CHARACTER_CLASSES[1:]]]
 
-    def common(own: str) -> Column:
-        listed = COMMON_WORDS[own].split()
-        return _let(F.filter(words, lambda w: w.isin(listed)), lambda found: F.array(
-            *[F.size(found) - F.size(F.array_remove(found, w)) for w in listed],
-            F.size(words) - F.size(found)))
-
-    usage = F.coalesce(*[F.when(F.col("lang") == own, common(own)) for own in COMMON_WORDS])
+    usage = F.when(F.col("listed").isNotNull(), _let(
+        F.filter(words, lambda w: F.array_contains(F.col("listed"), w)), lambda found: F.concat(
+            F.transform("listed", lambda w: F.size(found) - F.size(F.array_remove(found, w))),
+            F.array(F.size(words) - F.size(found)))))
     return read.select("row", F.struct(
         "lang",
         F.size(words).cast("long").alias("n_words"),
@@ -118,14 +135,21 @@ def _distance(counts: Column, reference: Column) -> Column:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """The summed histograms of each language's texts that pass the plain rules."""
+    """The summed histograms of texts that pass the plain rules: for each language that is
+    not rare, and for all texts under an empty name."""
     sums = lambda name, bins: F.array(*[F.sum(F.get(f"measures.{name}", F.lit(i))).cast("double")
                                         for i in range(bins)])
-    bins = len(COMMON_WORDS["en"].split())
-    return (measured.where(F.col("measures.lang").isin(*COMMON_WORDS) & ~_fails_plain_rules())
-            .groupBy(F.col("measures.lang").alias("reference_lang"))
-            .agg(sums("characters", len(CHARACTER_CLASSES) + 1).alias("reference_characters"),
-                 sums("usage", bins + 1).alias("reference_usage")))
+    names = F.explode(F.array_compact(F.array(_reference(), F.lit("")))).alias("reference_lang")
+    sums = measured.where(~_fails_plain_rules()).select(names, "measures").groupBy("reference_lang").agg(
+        sums("characters", len(CHARACTER_CLASSES) + 1).alias("reference_characters"),
+        sums("usage", COMMON_WORDS + 1).alias("reference_usage"))
+    # Languages may have fewer different words.
+    return sums.withColumn("reference_usage", F.array_compact("reference_usage"))
+
+
+def _reference() -> Column:
+    """The language a text is compared with, or null for all texts."""
+    return F.when(F.col("measures.usage").isNotNull(), F.col("measures.lang"))
 
 
 def _fails_plain_rules() -> Column:
@@ -137,18 +161,18 @@ def judge(measured: DataFrame) -> DataFrame:
     """Add ``base_failed``, both distances and ``kept`` to measured texts.
 
     ``measured`` is read twice, so it should be a written table. Texts without a
-    language, or in one without a reference, are judged by the plain rules alone;
-    their distances are null, as are those of texts below the minimum lengths.
+    language or in a rare one have no word distance, and texts below the minimum lengths
+    have neither. Repeated rows are judged alike and all count in the references.
     """
-    references = F.broadcast(language_references(measured))  # a row for each listed language
+    references = F.broadcast(language_references(measured))  # at most TEXTS_OF_LANGUAGE rows and one
     m = F.col("measures")
     characters = F.when(m["word_chars"] >= MIN_CHARACTERS_COMPARED,
                         _distance(m["characters"], F.col("reference_characters")))
-    usage = F.when(m["n_words"] >= MIN_WORDS_COMPARED,
+    usage = F.when((m["n_words"] >= MIN_WORDS_COMPARED) & m["usage"].isNotNull(),
                    _distance(m["usage"], F.col("reference_usage")))
     near = (F.coalesce(F.col("character_distance") <= MAX_CHARACTER_DISTANCE, F.lit(True))
             & F.coalesce(F.col("word_distance") <= MAX_WORD_DISTANCE, F.lit(True)))
-    return (measured.join(references, m["lang"] == F.col("reference_lang"), "left")
+    return (measured.join(references, F.coalesce(_reference(), F.lit("")) == F.col("reference_lang"), "left")
             .withColumns({"base_failed": _fails_plain_rules(), "character_distance": characters,
                           "word_distance": usage})
             .withColumn("kept", ~F.col("base_failed") & near)

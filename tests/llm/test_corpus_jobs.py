@@ -122,11 +122,46 @@ def test_quality_counts_and_verdicts(docs, texts, empty):
 
 def test_text_unlike_its_language_is_rejected(spark):
     draw = random.Random(1)
-    common = quality.COMMON_WORDS["en"].split()
-    good = [" ".join(draw.choices(common + VOCABULARY, k=150)) for _ in range(30)]
-    rows = [(i, t, "en") for i, t in enumerate([*good, " ".join(f"{k}#%" for k in range(150))])]
-    report = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert [r.doc_id for r in report.where("not kept").collect()] == [30]
+    common = {"en": "the of and to in a is that for it".split(), "xx": "mi wo ta le sa po ki ru".split()}
+    rows = [(i, " ".join(draw.choices(common[lang or "en"] * 3 + VOCABULARY, k=150)), lang)
+            for i, lang in enumerate(["en", "xx", "en", None] * 30)]
+    other = " ".join(draw.choices(common["xx"] * 3 + VOCABULARY, k=150))
+    noise = " ".join(f"{k}#%" for k in range(150))
+    # In the wrong language; noise with a frequent language, a rare one, an empty one and none; a clean text in a rare one.
+    rows += [(200, other, "en"), (201, noise, "en"), (202, noise, None), (203, noise, ""), (204, other, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rare = spark.createDataFrame([(300 + i, t, f"rare{i}") for i, t in enumerate([noise, other])], table.schema)
+    many = spark.range(1000, 3200).selectExpr("id as doc_id", "'a short text' as text", "'en' as lang")
+    report = quality.quality_report(table.unionByName(rare).unionByName(many)).where("doc_id < 1000")
+    assert sorted(r.doc_id for r in report.where("not kept").collect()) == [200, 201, 202, 203, 300]
+
+
+def test_distances_equal_plain_ones(spark):
+    draw = random.Random(9)
+    texts = [" ".join(draw.choices(VOCABULARY, [1 / (k + 1) for k in range(len(VOCABULARY))], k=120)) for _ in range(12)]
+    rows = [(i, t, "en") for i, t in enumerate(texts)]
+    counts = Counter(w for t in texts for w in t.split())
+    listed = sorted(sorted(counts, key=lambda w: (-counts[w], w.encode()))[:20])
+    classes = [str.islower, str.isupper, str.isdigit, str.isspace, lambda c: c in ".,;:'()-"]
+
+    def histograms(text):
+        words = Counter(text.split())
+        used = [words[w] for w in listed]
+        kinds = [sum(map(kind, text)) for kind in classes]
+        return np.array([*kinds, len(text) - sum(kinds)]), np.array([*used, sum(words.values()) - sum(used)])
+
+    def distance(a, b):
+        p, q = a / a.sum(), b / b.sum()
+        part = lambda x, y: sum(x[x > 0] * np.log2(2 * x[x > 0] / (x + y)[x > 0]))
+        return np.sqrt((part(p, q) + part(q, p)) / 2)
+
+    report = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    good = [i for i in range(12) if not next(r for r in report if r.doc_id == i).base_failed]
+    whole = [sum(histograms(texts[i])[k] for i in good) for k in (0, 1)]
+    for r in report:
+        characters, words = histograms(texts[r.doc_id])
+        assert r.character_distance == pytest.approx(distance(characters, whole[0]))
+        assert r.word_distance == pytest.approx(distance(words, whole[1]))
 
 
 def test_shards_are_contiguous_and_even(docs, texts, empty):
