@@ -51,30 +51,28 @@ def check_schema(found, declared, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The schema of each file as JSON; null if only Spark can open the file or knows its types."""
-    for batch in batches:
-        found = []
-        for file in batch["file"]:
-            try:
-                store, place = FileSystem.from_uri(file)
-                footer = parquet.read_schema(place, filesystem=store)
-                found.append(from_arrow_schema(footer, prefer_timestamp_ntz=True).json())
-            except (OSError, ValueError, pa.ArrowException, PySparkException):
-                found.append(None)
-        yield batch.assign(schema=found)
-
-
 def check_files(spark: SparkSession, location: str, declared: T.StructType, name: str) -> None:
     """Compare the footer of every file of a table with its declared schema.
 
     One Spark job reads the footers and returns each different schema once. Files in a
     store that only Spark's own readers can open are compared from the driver.
     """
+    def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for file in batch["file"]:
+                try:
+                    store, place = FileSystem.from_uri(file)
+                    footer = parquet.read_schema(place, filesystem=store)
+                    found.append(from_arrow_schema(footer, prefer_timestamp_ntz=True).json())
+                except (OSError, ValueError, pa.ArrowException, PySparkException):
+                    found.append(None)  # only Spark can open the file or knows its types
+            yield batch.assign(schema=found)
+
     files = spark.read.schema(declared).parquet(location).inputFiles()
     footers = (spark.createDataFrame([(file,) for file in files], "file string")
                .repartition(-(-len(files) // FILES_PER_TASK) or 1)
-               .mapInPandas(_read_footers, "file string, schema string"))
+               .mapInPandas(read_footers, "file string, schema string"))
     kinds = footers.groupBy("schema", F.when(F.col("schema").isNull(), F.col("file")).alias("unread")).agg(
         F.min("file").alias("file")).collect()
     for kind in kinds:
