@@ -1,18 +1,20 @@
 """Score texts with a hierarchical Pitman-Yor language model of the whole corpus.
 
-Every word is a customer in the restaurant of its context. There is a restaurant for
-the first word of a text, and one each for words after short, middling and long
-words. Each table sends one customer to a parent that all contexts share. The parent's
-own base is diffuse: each of its tables serves a word never seen before, so its chance
-of a new table is the chance of an unknown word.
-
-The number of tables at which a word is served is drawn by Gibbs sampling, from its
-exact conditional distribution given all other tables. Predictive probabilities are
-averaged over the draws.
-
-Counts are too large for one machine, so nothing is broadcast but a few totals. Texts
-are dealt into blocks, and words into buckets. Each block asks the buckets for the
-words it holds, and gets their probabilities back in the same order.
+Every word is a customer in the restaurant of the word before it; first words sit in
+that of the start. Each table sends one customer to a parent that all restaurants
+share. The parent's own base is diffuse: each of its tables serves a word never seen
+before, so its chance of a new table is the chance of an unknown word.
+
+The number of tables at which a restaurant serves a word is drawn by Gibbs sampling,
+from its distribution given the tables of all others after the sweep before.
+Predictive probabilities are averaged over the draws.
+
+Neither words nor pairs of words fit on one machine, so only a few totals reach the
+driver. Texts are dealt into blocks, pairs into buckets by a hash of both words, so
+that a frequent word is spread over all of them, and words into parts. Blocks count
+their pairs before they are shuffled. A pair seen once has one table, whatever is
+drawn, so the sweeps move only pairs seen more often. Within pairs a word is known by
+a 32-bit number: of ten million words, one in 400 shares its number with another.
 """
 
 from __future__ import annotations
@@ -29,41 +31,67 @@ from shoplake.llm.blocks import whole_tasks
 from shoplake.llm.text import mix, word_hashes, words
 from shoplake.session import cut_lineage
 
-CONTEXTS = 4
-#: A block's texts, and the words of as many texts for a bucket, fit in a task's memory.
+#: A block's texts, and the pairs of as many texts for a bucket, fit in a task's memory.
 BLOCK_BYTES = 24 * 2**20
+#: Buckets of pairs for each part of the words, which are far fewer.
+BUCKETS_A_PART = 8
 STRENGTH = 1.0
-BURN_IN, DRAWS = 2, 4
+BURN_IN, DRAWS = 2, 2
 #: Above this count, customers are seated in batches instead of all at once.
 EXACT_COUNT = 128
 
-_CONTEXT_BITS = np.uint64(CONTEXTS - 1)
-_END = np.uint64(0x5BD1E9955BD1E994)
+_START, _END = np.uint64(0x27D4EB2F165667C5), np.uint64(0x5BD1E9955BD1E994)
+_HALF = np.uint64(32)
+_NUMBER = np.uint64(2**32 - 1)
+#: Marks a number that stands for the restaurant of a word, not for the word served.
+_RESTAURANT = np.uint64(2**32)
 
 
-def read(text: str | None) -> np.ndarray:
-    """One number for each word and the end: its hash, with the context in the low bits."""
-    tokens = words(text)
-    lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    context = np.r_[0, 1 + (lengths > 3) + (lengths > 6)].astype(np.uint64)
-    return (np.append(word_hashes(tokens), _END) & ~_CONTEXT_BITS) | context
+def deal(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts keys by part, the parts that occur, and where each but the first starts."""
+    part = (mix(keys) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    own, starts = np.unique(part[order], return_index=True)
+    return order, own, starts[1:]
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    return [v.tobytes() for v in np.split(values, starts)] if len(values) else []
+
+
+class Block:
+    """The different words and pairs of some texts, and where they stand."""
+
+    def __init__(self, texts: pd.Series):
+        read = [np.concatenate([[_START], word_hashes(words(x)), [_END]]) for x in texts]
+        sizes = np.array([len(t) for t in read])
+        tokens = np.concatenate(read)
+        self.lengths = sizes - 1
+        self.words, self.places = np.unique(tokens, return_inverse=True)
+        served = np.ones(len(tokens), bool)
+        served[np.cumsum(sizes) - sizes] = False
+        self.served = np.flatnonzero(served)
+        numbers = tokens >> _HALF
+        self.pairs, self.pair_places = np.unique(
+            numbers[self.served - 1] << _HALF | numbers[self.served], return_inverse=True)
 
 
 @dataclass
 class Totals:
-    """What the restaurants need to know of each other."""
+    """What the restaurants need to know of the corpus."""
 
-    customers: np.ndarray  # in each context
-    tables: np.ndarray  # in each context
+    tokens: int
     types: int
-    discount: float  # in the contexts
+    discount: float  # in the restaurants of words
     parent_discount: float
 
-    def parent(self, customers: np.ndarray) -> np.ndarray:
-        """The parent's probability of words with so many customers there; 0 is unknown."""
+    def parent(self, customers: np.ndarray, joined: int) -> np.ndarray:
+        """The parent's probability of words with so many customers there; 0 is unknown.
+
+        Of all tokens, ``joined`` sat down at a table that was there, and sent nobody.
+        """
         new = STRENGTH + self.parent_discount * self.types
-        return np.where(customers > 0, customers - self.parent_discount, new) / (
-            STRENGTH + self.tables.sum())
+        return np.where(customers > 0, customers - self.parent_discount, new) / (STRENGTH + self.tokens - joined)
 
 
 def _table_numbers(discount: float) -> np.ndarray:
@@ -98,85 +126,90 @@ def draw_tables(counts: np.ndarray, opening: np.ndarray, discount: float, ways:
     return tables
 
 
-class Restaurants:
-    """The words of one bucket: all their contexts are here."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, totals: Totals, seed: int):
-        self.context = (keys & _CONTEXT_BITS).astype(np.int64)
-        _, self.word = np.unique(keys & ~_CONTEXT_BITS, return_inverse=True)
-        self.counts, self.totals = counts, totals
-        self.random = np.random.default_rng(seed)
-        self.ways = _table_numbers(totals.discount)
-        self.tables = np.minimum(counts, 1)
-        self.new = (STRENGTH + totals.discount * totals.tables)[self.context]
-
-    def base(self) -> np.ndarray:
-        """The parent's probability of each word, from the tables as they are."""
-        return self.totals.parent(np.bincount(self.word, self.tables)[self.word])
-
-    def sweep(self) -> None:
-        """Draw the tables anew, one context after the other."""
-        for context in range(CONTEXTS):
-            here = self.context == context
-            self.tables[here] = draw_tables(self.counts[here], (self.new * self.base())[here],
-                                            self.totals.discount, self.ways, self.random)
-
-    def predict(self) -> np.ndarray:
-        """The probability of each word in its context, averaged over the draws."""
-        total = np.zeros(len(self.counts))
-        for _ in range(DRAWS):
-            self.sweep()
-            own = self.counts - self.totals.discount * self.tables
-            total += (own + self.new * self.base()) / (self.totals.customers[self.context] + STRENGTH)
-        return total / DRAWS
-
-
-def _sum_by_context(keys: np.ndarray, values: np.ndarray) -> list[int]:
-    return np.bincount((keys & _CONTEXT_BITS).astype(np.int64), values, CONTEXTS).astype(np.int64).tolist()
-
-
-def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All questions to a bucket: its distinct words with counts, and where each block's are."""
-    for rows in whole_tasks(batches):
-        asked = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-        keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.bincount(places, np.concatenate([np.frombuffer(c, np.int32) for c in rows["counts"]]))
-        counts = counts.astype(np.int64)
-        types = np.bincount(np.unique(keys & ~_CONTEXT_BITS, return_inverse=True)[1], counts)
-        contexts = np.bincount(np.unique(keys & ~_CONTEXT_BITS, return_inverse=True)[1], counts > 0)
-        cut = np.split(places.astype(np.int32), np.cumsum([len(a) for a in asked])[:-1])
-        yield pd.DataFrame({
-            "bucket": [rows["task"].iloc[0]], "keys": [keys.tobytes()], "counts": [counts.tobytes()],
-            "blocks": [rows["block"].tolist()], "places": [[c.tobytes() for c in cut]],
-            "customers": [_sum_by_context(keys, counts)], "tables": [_sum_by_context(keys, counts > 0)],
-            "found": [[int((types > 0).sum()), int((counts == 1).sum()), int((counts == 2).sum()),
-                       int((contexts == 1).sum()), int((contexts == 2).sum())]]})
-
-
-def _sums(table: DataFrame, column: str, n: int) -> np.ndarray:
-    row = table.agg(*[F.sum(F.col(column)[k]) for k in range(n)]).first()
-    return np.array([x or 0 for x in row], np.int64)
-
-
-def _settle(buckets: DataFrame) -> Totals:
-    """Totals of all restaurants after the first sweeps."""
-    types, once, twice, one_context, two_contexts = _sums(buckets, "found", 5)
-    totals = Totals(_sums(buckets, "customers", CONTEXTS), _sums(buckets, "tables", CONTEXTS), int(types),
-                    float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95)),
-                    float(np.clip(one_context / max(one_context + 2 * two_contexts, 1), 0.1, 0.95)))
-    for step in range(BURN_IN):
-        def seat(batches: Iterator[pd.DataFrame], totals: Totals = totals, step: int = step) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for bucket, keys, counts in batch.itertuples(index=False):
-                    keys = np.frombuffer(keys, np.uint64)
-                    here = Restaurants(keys, np.frombuffer(counts, np.int64), totals, bucket * 10 + step)
-                    here.sweep()
-                    yield pd.DataFrame({"tables": [_sum_by_context(keys, here.tables)]})
-
-        seated = buckets.select("bucket", "keys", "counts").mapInPandas(seat, "tables array<long>")
-        totals = Totals(totals.customers, _sums(seated, "tables", CONTEXTS), totals.types,
-                        totals.discount, totals.parent_discount)
-    return totals
+def _names(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words and restaurants of pairs, and the place of each pair's word and restaurant."""
+    names, places = np.unique(np.concatenate([pairs & _NUMBER, pairs >> _HALF | _RESTAURANT]), return_inverse=True)
+    return names, places.reshape(2, -1)
+
+
+_SEATED = "bucket int, seated binary, joined long, parts array<int>, names array<binary>, name_joined array<binary>"
+
+
+def _seated(bucket: int, pairs: np.ndarray, counts: np.ndarray, tables: np.ndarray, parts: int) -> dict[str, list]:
+    """A bucket's tables, and who joined one, summed by word and by restaurant for each part."""
+    names, places = _names(pairs)
+    joined = np.bincount(places.ravel(), np.tile(counts - tables, 2), len(names)).astype(np.int64)
+    order, own, starts = deal(names & _NUMBER, parts)
+    return {"bucket": [bucket], "seated": [tables.astype(np.int64).tobytes()], "joined": [int((counts - tables).sum())],
+            "parts": [own.tolist()], "names": [_packed(names[order], starts)],
+            "name_joined": [_packed(joined[order], starts)]}
+
+
+def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Different keys of all blocks, their counts, and the places of the blocks' keys in them."""
+    asked = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(places, np.concatenate([np.frombuffer(c, np.int32) for c in rows["counts"]]), len(keys))
+    return keys, counts.astype(np.int64), places, np.cumsum([len(a) for a in asked])[:-1]
+
+
+def _sum(table: DataFrame, *columns: str) -> list[int]:
+    return [x or 0 for x in table.agg(*[F.sum(c) for c in columns]).first()]
+
+
+def _by_task(table: DataFrame, *order: str) -> DataFrame:
+    return table.repartition("task").sortWithinPartitions("task", *order)
+
+
+def _tables_by_name(rows: pd.DataFrame, draws: int) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """For one part of the words: the rows that ask, all names, and the tables of each after each draw.
+
+    Every customer who did not join a table has one of their own.
+    """
+    told, asking = rows[rows["bucket"].isna()].iloc[0], rows[rows["bucket"].notna()]
+    numbers = np.frombuffer(told["keys"], np.uint64) >> _HALF
+    names, places = np.unique(np.concatenate([numbers, numbers | _RESTAURANT]), return_inverse=True)
+    customers = np.bincount(places, np.tile(np.frombuffer(told["counts"], np.int64), 2), len(names))
+    tables = np.tile(customers.astype(np.int64), (draws, 1))
+    for draw, own, joined in zip(asking["draw"], asking["names"], asking["joined"], strict=True):
+        tables[int(draw), np.searchsorted(names, np.frombuffer(own, np.uint64))] -= np.frombuffer(joined, np.int64)
+    return asking, names, tables
+
+
+def _asking(seated: DataFrame, draw: int = 0) -> DataFrame:
+    """A row for each bucket and part of the words."""
+    return (seated.select("bucket", F.explode(F.arrays_zip("parts", "names", "name_joined")).alias("x"))
+            .select(F.col("x.parts").alias("task"), "bucket", F.lit(draw).alias("draw"), "x.names",
+                    F.col("x.name_joined").alias("joined")))
+
+
+def _sweep(seats: DataFrame, vocabulary: DataFrame, seated: DataFrame, totals: Totals, parts: int, step: int) -> DataFrame:
+    """Draw the tables of all pairs anew, given those of the sweep before."""
+    before = _sum(seated, "joined")[0]
+
+    def tell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_tasks(batches):
+            asking, names, (tables,) = _tables_by_name(rows, 1)
+            for bucket, own in zip(asking["bucket"], asking["names"], strict=True):
+                found = tables[np.searchsorted(names, np.frombuffer(own, np.uint64))]
+                yield pd.DataFrame({"task": [int(bucket)], "part": rows["task"].iloc[0], "tables": [found.tobytes()]})
+
+    def seat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ways = _table_numbers(totals.discount)
+        for rows in whole_tasks(batches):
+            bucket = int(rows["task"].iloc[0])
+            own, told = rows[rows["part"].isna()].iloc[0], rows[rows["part"].notna()].sort_values("part")
+            pairs, counts = np.frombuffer(own["keys"], np.uint64), np.frombuffer(own["counts"], np.int64)
+            names, (word, restaurant) = _names(pairs)
+            tables = np.empty(len(names), np.int64)
+            tables[deal(names & _NUMBER, parts)[0]] = np.frombuffer(b"".join(told["tables"]), np.int64)
+            opening = (STRENGTH + totals.discount * tables[restaurant]) * totals.parent(tables[word], before)
+            drawn = draw_tables(counts, opening, totals.discount, ways, np.random.default_rng([bucket, step]))
+            yield pd.DataFrame(_seated(bucket, pairs, counts, drawn, parts))
+
+    told = _by_task(vocabulary.unionByName(_asking(seated), allowMissingColumns=True)).mapInPandas(
+        tell, "task int, part int, tables binary")
+    return cut_lineage(_by_task(seats.unionByName(told, allowMissingColumns=True)).mapInPandas(seat, _SEATED))
 
 
 def score(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -186,77 +219,118 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text",
     The model learns from the rows that are not held out. ``score`` is the log10
     probability of the text's words and its end; all unknown words count as one word.
     ``base_score`` is that of smoothed word counts, ``n_known`` the tokens seen in
-    training. Null and empty texts are an end alone. Perplexity is
-    ``10 ** (-score / n_tokens)``. Without training rows every token is unknown.
+    training. Null and empty texts are an end alone. Repeated rows are texts of their
+    own: each is learned from and scored. Perplexity is ``10 ** (-score / n_tokens)``.
+    Without training rows every token is unknown.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = max(16, -(-size // BLOCK_BYTES))
+    buckets = max(16, -(-size // BLOCK_BYTES))
+    parts = -(-buckets // BUCKETS_A_PART)
     dealt = docs.select(
-        F.pmod(F.xxhash64(key, F.crc32(F.col(text).cast("binary"))), F.lit(parts)).cast("int").alias("task"),
+        F.pmod(F.xxhash64(key, F.crc32(F.col(text).cast("binary"))), F.lit(buckets)).cast("int").alias("task"),
         F.col(key).alias("doc"), F.col(held_out).alias("held_out"), F.col(text).alias("text"))
     kind = docs.schema[key].dataType.simpleString()
 
-    def by_bucket(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The order that puts words by bucket, and their buckets in that order."""
-        bucket = (mix(keys & ~_CONTEXT_BITS) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        return order, bucket[order]
-
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_tasks(batches):
-            texts = [read(x) for x in rows["text"]]
-            keys, places = np.unique(np.concatenate(texts), return_inverse=True)
-            learned = np.repeat(~rows["held_out"].to_numpy(bool), [len(t) for t in texts])
-            counts = np.bincount(places[learned], minlength=len(keys)).astype(np.int32)
-            order, bucket = by_bucket(keys)
-            own, starts = np.unique(bucket, return_index=True)
-            yield pd.DataFrame({
-                "task": own, "block": rows["task"].iloc[0],
-                "keys": [k.tobytes() for k in np.split(keys[order], starts[1:])],
-                "counts": [c.tobytes() for c in np.split(counts[order], starts[1:])]})
-
-    grouped = lambda df, *order: df.repartition("task").sortWithinPartitions("task", *order)
-    buckets = cut_lineage(
-        grouped(grouped(dealt).mapInPandas(ask, "task int, block int, keys binary, counts binary"))
-        .mapInPandas(_merge, "bucket int, keys binary, counts binary, blocks array<int>, places array<binary>, "
-                             "customers array<long>, tables array<long>, found array<long>"))
-    totals = _settle(buckets)
-    train_tokens = int(totals.customers.sum())
-
-    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for bucket, keys, counts, blocks, places in batch.itertuples(index=False):
-                keys, counts = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)
-                here = Restaurants(keys, counts, totals, bucket * 10 + BURN_IN)
-                chance = np.log10(here.predict()).astype(np.float32)
-                known = np.bincount(here.word, counts)[here.word].astype(np.int64)
-                at = [np.frombuffer(p, np.int32) for p in places]
-                yield pd.DataFrame({"task": blocks, "bucket": bucket,
-                                    "chances": [chance[p].tobytes() for p in at],
-                                    "known": [known[p].tobytes() for p in at]})
-
-    answers = (buckets.select("bucket", "keys", "counts", "blocks", "places")
-               .mapInPandas(answer, "task int, bucket int, chances binary, known binary"))
+            block = Block(rows["text"])
+            learned = ~rows["held_out"].to_numpy(bool)
+            for keys, places, weights, hashed, n, first in (
+                    (block.pairs, block.pair_places, np.repeat(learned, block.lengths), block.pairs, buckets, 0),
+                    (block.words, block.places, np.repeat(learned, block.lengths + 1), block.words >> _HALF, parts, buckets)):
+                counts = np.bincount(places[weights], minlength=len(keys)).astype(np.int32)
+                order, own, starts = deal(hashed, n)
+                yield pd.DataFrame({"task": first + own, "block": rows["task"].iloc[0],
+                                    "keys": _packed(keys[order], starts), "counts": _packed(counts[order], starts)})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_tasks(batches):
+            task = int(rows["task"].iloc[0])
+            keys, counts, places, cuts = _merged(rows)
+            own = counts[keys != _START] if task >= buckets else counts
+            found = {"tokens": [int(own.sum())], "types": [int((own > 0).sum())],
+                     "once": [int((own == 1).sum())], "twice": [int((own == 2).sum())]}
+            if task < buckets:  # 0 is a pair never seen, 1 one seen once; the others follow
+                often = counts > 1
+                places = np.where(often, np.cumsum(often) + 1, counts)[places]
+                keys, counts = keys[often], counts[often]
+                found |= _seated(task, keys, counts, np.ones_like(counts), parts)
+            yield pd.DataFrame({"bucket": None, "seated": None, "joined": None, "parts": None, "names": None,
+                                "name_joined": None} | found | {
+                "task": [task], "keys": [keys.tobytes()], "counts": [counts.tobytes()],
+                "blocks": [rows["block"].tolist()], "places": [_packed(places.astype(np.int32), cuts)]})
+
+    counted = cut_lineage(
+        _by_task(_by_task(dealt).mapInPandas(ask, "task int, block int, keys binary, counts binary"))
+        .mapInPandas(merge, f"{_SEATED}, tokens long, types long, once long, twice long, task int, keys binary, "
+                            "counts binary, blocks array<int>, places array<binary>"))
+    pairs = counted.where(F.col("task") < buckets)
+    vocabulary = counted.where(F.col("task") >= buckets).withColumn("task", F.col("task") - buckets)
+    tokens, types, once, twice = _sum(vocabulary, "tokens", "types", "once", "twice")
+    pairs_once, pairs_twice = _sum(pairs, "once", "twice")
+    totals = Totals(tokens, types, *[float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95))
+                                     for a, b in ((pairs_once, pairs_twice), (once, twice))])
+    states = [pairs.select("bucket", "joined", "parts", "names", "name_joined")]
+    for step in range(BURN_IN + DRAWS):
+        states.append(_sweep(pairs.select("task", "keys", "counts"), vocabulary.select("task", "keys", "counts"),
+                             states[-1], totals, parts, step))
+    draws = states[-DRAWS:]
+    joined = [_sum(d, "joined")[0] for d in draws]
+
+    def answer_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_tasks(batches):
+            asked, drawn = rows[rows["seated"].isna()].iloc[0], rows["seated"].dropna()
+            tables = sum(np.frombuffer(x, np.int64) for x in drawn) / DRAWS
+            own = np.frombuffer(asked["counts"], np.int64) - totals.discount * tables
+            own = np.concatenate([[0, 1 - totals.discount], own]).astype(np.float32)
+            yield pd.DataFrame({"task": asked["blocks"], "bucket": asked["task"],
+                                "values": [own[np.frombuffer(p, np.int32)].tobytes() for p in asked["places"]]})
+
+    def answer_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_tasks(batches):
+            asked = rows[rows["bucket"].isna()].iloc[0]
+            _, names, tables = _tables_by_name(rows, DRAWS)
+            numbers = np.frombuffer(asked["keys"], np.uint64) >> _HALF
+            values = np.concatenate([[np.frombuffer(asked["counts"], np.int64)],
+                                     tables[:, np.searchsorted(names, numbers)],
+                                     tables[:, np.searchsorted(names, numbers | _RESTAURANT)]])
+            for block, places in zip(asked["blocks"], asked["places"], strict=True):
+                yield pd.DataFrame({"task": [block], "bucket": buckets + asked["task"],
+                                    "values": [values[:, np.frombuffer(places, np.int32)].tobytes()]})
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_tasks(batches):
-            replies = rows[rows["bucket"].notna()].sort_values("bucket")
-            asked = rows[rows["bucket"].isna()]
-            texts = [read(x) for x in asked["text"]]
-            lengths = np.array([len(t) for t in texts])
-            keys, places = np.unique(np.concatenate(texts), return_inverse=True)
-            order, _ = by_bucket(keys)
-            chances, known = np.empty(len(keys)), np.empty(len(keys))
-            chances[order] = np.frombuffer(b"".join(replies["chances"]), np.float32)
-            known[order] = np.frombuffer(b"".join(replies["known"]), np.int64)
-            base = np.log10((known + 0.5) / (train_tokens + 0.5 * (totals.types + 1)))
-            starts = np.cumsum(lengths) - lengths
-            add = lambda values: np.add.reduceat(values[places], starts)
+            asked, replies = rows[rows["bucket"].isna()], rows[rows["bucket"].notna()].sort_values("bucket")
+            block, of_pairs = Block(asked["text"]), replies["bucket"] < buckets
+            own = np.empty(len(block.pairs))
+            own[deal(block.pairs, buckets)[0]] = np.frombuffer(b"".join(replies["values"][of_pairs]), np.float32)
+            told = np.empty((1 + 2 * DRAWS, len(block.words)), np.int64)
+            told[:, deal(block.words >> _HALF, parts)[0]] = np.concatenate(
+                [np.frombuffer(x, np.int64).reshape(len(told), -1) for x in replies["values"][~of_pairs]], axis=1)
+            customers, served, restaurants = told[0], told[1:1 + DRAWS], told[1 + DRAWS:]
+            word, before = block.places[block.served], block.places[block.served - 1]
+            chance = own[block.pair_places]
+            for k in range(DRAWS):
+                new = STRENGTH + totals.discount * restaurants[k]
+                # Words that were never served are unknown, also where they share a number.
+                parent = totals.parent(np.where(customers > 0, served[k], 0), joined[k])
+                chance += new[before] * parent[word] / DRAWS
+            chance /= STRENGTH + customers[before]
+            base = np.log10((customers + 0.5) / (tokens + 0.5 * (types + 1)))
+            starts = np.cumsum(block.lengths) - block.lengths
             yield pd.DataFrame({
-                key: asked["doc"], "held_out": asked["held_out"].astype(bool), "n_tokens": lengths,
-                "n_known": add((known > 0).astype(np.int64)), "train_tokens": train_tokens,
-                "base_score": add(base), "score": add(chances)})
-
-    return grouped(dealt.unionByName(answers, allowMissingColumns=True)).mapInPandas(
+                key: asked["doc"], "held_out": asked["held_out"].astype(bool), "n_tokens": block.lengths,
+                "n_known": np.add.reduceat((customers > 0).astype(np.int64)[word], starts), "train_tokens": tokens,
+                "base_score": np.add.reduceat(base[word], starts), "score": np.add.reduceat(np.log10(chance), starts)})
+
+    asked = ["task", "keys", "counts", "blocks", "places"]
+    seated, names = pairs.select(*asked), vocabulary.select(*asked)
+    for k, draw in enumerate(draws):
+        seated = seated.unionByName(draw.select(F.col("bucket").alias("task"), "seated"), allowMissingColumns=True)
+        names = names.unionByName(_asking(draw, k), allowMissingColumns=True)
+    reply = "task int, bucket int, values binary"
+    answers = _by_task(seated).mapInPandas(answer_pairs, reply).unionByName(
+        _by_task(names).mapInPandas(answer_words, reply))
+    return _by_task(dealt.unionByName(answers, allowMissingColumns=True)).mapInPandas(
         add_up, f"{key} {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")

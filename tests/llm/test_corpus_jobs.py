@@ -345,15 +345,66 @@ def test_language_model_counts_and_probabilities(docs, texts, empty):
     assert language_model.score(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
-def test_predictions_of_a_context_sum_to_one():
-    counts = np.array([400, 3, 1, 1, 0, 2], np.int64)
-    keys = np.arange(6, dtype=np.uint64) * np.uint64(language_model.CONTEXTS)
-    customers = np.array([counts.sum(), 0, 0, 0])
-    totals = language_model.Totals(customers, np.array([5, 0, 0, 0]), 5, 0.5, 0.5)
-    here = language_model.Restaurants(keys, counts, totals, 1)
-    for _ in range(3):
-        here.sweep()
-        totals.tables = np.array([here.tables.sum(), 0, 0, 0])
-        here.new = (1 + totals.discount * totals.tables)[here.context]
-        own = counts - totals.discount * here.tables
-        assert ((own + here.new * here.base()) / (customers[0] + 1)).sum() == pytest.approx(1)
+def _plain_language_model(learned, scored, sweeps=300, burn_in=50):
+    """Log10 probabilities of texts; every customer is taken out and seated again, one by one."""
+    draw = random.Random(5)
+    pairs = [p for t in learned for p in zip([0, *t], [*t, None], strict=True)]
+    share = lambda counts: np.clip((n := Counter(counts.values()))[1] / max(n[1] + 2 * n[2], 1), 0.1, 0.95)
+    discount, parent_discount = share(Counter(pairs)), share(Counter(w for _, w in pairs))
+    types = len({w for _, w in pairs})
+    sizes, served, opened, customers = defaultdict(list), Counter(), Counter(), Counter(u for u, _ in pairs)
+
+    def parent(word):
+        known = served[word]
+        return (known - parent_discount if known else 1 + parent_discount * types) / (1 + served.total())
+
+    def seat(u, w):
+        weights = [n - discount for n in sizes[u, w]] + [(1 + discount * opened[u]) * parent(w)]
+        at = draw.choices(range(len(weights)), weights)[0]
+        if at < len(sizes[u, w]):
+            sizes[u, w][at] += 1
+        else:
+            sizes[u, w].append(1)
+            served[w] += 1
+            opened[u] += 1
+
+    def leave(u, w):
+        at = draw.choices(range(len(sizes[u, w])), sizes[u, w])[0]
+        sizes[u, w][at] -= 1
+        if not sizes[u, w][at]:
+            del sizes[u, w][at]
+            served[w] -= 1
+            opened[u] -= 1
+
+    for pair in pairs:
+        seat(*pair)
+    asked = [list(zip([0, *t], [*t, None], strict=True)) for t in scored]
+    chances = Counter()
+    for sweep in range(sweeps):
+        for pair in pairs:
+            leave(*pair)
+            seat(*pair)
+        if sweep >= burn_in:
+            for u, w in {p for t in asked for p in t}:
+                own = sum(sizes[u, w]) - discount * len(sizes[u, w]) if (u, w) in sizes else 0
+                chances[u, w] += (own + (1 + discount * opened[u]) * parent(w)) / (1 + customers[u])
+    return [sum(np.log10(chances[p] / (sweeps - burn_in)) for p in t) for t in asked]
+
+
+def test_language_model_equals_one_that_seats_customers_singly(spark):
+    draw = random.Random(8)
+    follows = {w: draw.sample(VOCABULARY, 4) for w in VOCABULARY}
+    texts = []
+    for _ in range(60):
+        text = [draw.choice(VOCABULARY[:6])]
+        while len(text) < 25:
+            text.append(draw.choice(follows[text[-1]]) if draw.random() < 0.8 else draw.choice(VOCABULARY))
+        texts.append(text)
+    texts.append(draw.sample(texts[0], 25))  # the same words in another order
+    texts.append(["never", "seen", *texts[1]])
+    rows = [(i, " ".join(t), i >= 50) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = {r.doc_id: r.score for r in language_model.score(table).collect()}
+    plain = _plain_language_model([_words(" ".join(t)) for t in texts[:50]], [_words(" ".join(t)) for t in texts])
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain, rel=0.02)
+    assert found[60] < found[0] - 5
