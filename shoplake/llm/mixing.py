@@ -3,9 +3,10 @@
 Token totals per source, language and topic form a table. Iterative proportional
 fitting rakes it: each margin in turn is scaled to its targets until all three hold
 at once. The product of a document's three factors is the probability that it is kept,
-so the sample's token shares are the targets on average. As no document is taken
-twice, groups that are too small for their target are kept whole. The draw is a hash
-of the document, the same on every run.
+so the sample's token shares are the targets on average. No document is taken twice, so
+a group may be too small for its target. It is then kept whole, and the sample shrinks
+until such groups lack only a small share of it: many small sources together still get
+theirs. The draw is a hash of the document, the same on every run.
 
 Totals and factors stay in tables, with a row for every combination that occurs, so a
 margin may have any number of groups. Topics are found by k-means on all documents. Its
@@ -27,8 +28,10 @@ from shoplake.session import cut_lineage
 MARGINS = ("source", "lang", "topic")
 #: Targets are the corpus's own shares to this power: large groups shrink, small ones grow.
 SHARE_EXPONENT = 0.8
-#: The sample's tokens as a share of the corpus.
+#: The sample's tokens as a share of the corpus, at most.
 SAMPLED_SHARE = 0.75
+#: What groups too small for their targets may lack, as a share of the sample.
+SHORTFALL = 0.005
 #: Raking ends when a round moves less than this share of the tokens, or after so many rounds.
 SETTLED, MAX_ROUNDS = 5e-4, 40
 TOPICS = 8
@@ -104,14 +107,15 @@ def topic_centres(described: DataFrame) -> np.ndarray:
 
 
 def describe(docs: DataFrame, text: str = "text") -> DataFrame:
-    """For each row: ``row``, all its columns, source, lang, n_tokens (words and an end) and word usage."""
+    """For each row: ``row``, all its columns, source, lang, its draw, n_tokens (words and an end) and word usage."""
     @F.pandas_udf("n_tokens long, usage binary")
     def look(texts: pd.Series) -> pd.DataFrame:
         tokens = [words(t) for t in texts]
         return pd.DataFrame({"n_tokens": [len(t) + 1 for t in tokens], "usage": [_usage(t) for t in tokens]})
 
-    return (docs.select(F.struct("*").alias("row"), "source", "lang", look(text).alias("seen"))
-            .select("row", "source", "lang", "seen.*"))
+    draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id", text), F.lit(2**40)) / F.lit(2.0**40)
+    return (docs.select(F.struct("*").alias("row"), "source", "lang", draw.alias("draw"), look(text).alias("seen"))
+            .select("row", "source", "lang", "draw", "seen.*"))
 
 
 def with_topics(described: DataFrame) -> DataFrame:
@@ -131,13 +135,68 @@ def _with_group(cells: DataFrame, margin: str, **sums: Column) -> DataFrame:
     return cells.join(groups, F.col(margin).eqNullSafe(F.col("group"))).drop("group")
 
 
-def with_targets(cells: DataFrame, exponent: float = SHARE_EXPONENT) -> DataFrame:
-    """Add each group's target tokens: its share to a power, scaled to the sampled share."""
-    total = cells.agg(F.sum("n")).first()[0] or 1
+def with_shares(cells: DataFrame, exponent: float = SHARE_EXPONENT,
+                wanted: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Add each group's tokens and its share of the sample, as ``source_n``, ``source_share`` and so on.
+
+    ``wanted`` gives tables of ``group`` and ``share`` for some margins; groups that
+    they do not name get none. Other margins take the corpus's shares to a power.
+    """
     for margin in MARGINS:
-        powers = cells.groupBy(margin).agg(F.pow(F.sum("n") / total, F.lit(exponent)).alias("power"))
-        scale = SAMPLED_SHARE * total / (powers.agg(F.sum("power")).first()[0] or 1)
-        cells = _with_group(cells, margin, **{f"{margin}_target": scale * F.pow(F.sum("n") / total, F.lit(exponent))})
+        groups = cells.groupBy(F.col(margin).alias("group")).agg(F.sum("n").cast("double").alias("own"))
+        if margin in (wanted or {}):
+            shares = wanted[margin].groupBy(F.col("group").alias("name")).agg(F.sum("share").alias("power"))
+            groups = groups.join(shares, F.col("group").eqNullSafe(F.col("name")), "left").fillna(0, ["power"])
+        else:
+            groups = groups.withColumn("power", F.pow("own", F.lit(exponent)))
+        groups = cut_lineage(groups.select("group", "own", "power"))
+        total = groups.agg(F.sum("power")).first()[0] or 1
+        cells = cells.join(groups.select("group", F.col("own").alias(f"{margin}_n"),
+                                         (F.col("power") / total).alias(f"{margin}_share")),
+                           F.col(margin).eqNullSafe(F.col("group"))).drop("group")
+    return cells
+
+
+def _filling(cells: DataFrame, margin: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes asked of a margin, and the tokens it can give at its shares for each.
+
+    A group is used up at the size where its share is all it has. Groups are summed by
+    that size in steps of about 1%, so the driver gets a few thousand rows at most.
+    """
+    groups = cells.where(F.col(f"{margin}_share") > 0).groupBy(margin).agg(
+        F.first(f"{margin}_n").alias("n"), F.first(f"{margin}_share").alias("share"))
+    limit = F.col("n") / F.col("share")
+    steps = (groups.groupBy(F.ceil(64 * F.log2(limit)).alias("step"))
+             .agg(F.min(limit).alias("first"), F.max(limit), F.sum("n"), F.sum("share")).orderBy("step").collect())
+    _, first, last, used, share = np.array(steps, float).reshape(-1, 5).T
+    given = used.cumsum() + last * np.maximum(1 - share.cumsum(), 0)
+    return np.r_[0, first[:1], last], np.r_[0, first[:1], given]
+
+
+def _largest(asked: np.ndarray, given: np.ndarray, shortfall: float) -> float:
+    """The largest sample in which no more than the shortfall is missing."""
+    lacking = given < (1 - shortfall) * asked * (1 - 1e-12)
+    if not lacking.any():
+        return given.max()
+    k = lacking.argmax()
+    slope = (given[k] - given[k - 1]) / (asked[k] - asked[k - 1])
+    return (1 - shortfall) * (given[k - 1] - slope * asked[k - 1]) / (1 - shortfall - slope)
+
+
+def with_targets(cells: DataFrame, sampled: float = SAMPLED_SHARE, shortfall: float = SHORTFALL) -> DataFrame:
+    """Add each group's target tokens: its share of the sample, or all it has if that is less.
+
+    The sample holds the share ``sampled`` of all tokens, or less where groups that are
+    used up would lack more than ``shortfall`` of it. A shortfall of 1 keeps the size,
+    and lets larger groups take the place of those used up.
+    """
+    size = sampled * (cells.agg(F.sum("n")).first()[0] or 0)
+    fillings = {margin: _filling(cells, margin) for margin in MARGINS}
+    for asked, given in fillings.values():
+        size = min(size, _largest(asked, given, shortfall))
+    for margin, (asked, given) in fillings.items():
+        level = float(np.interp(size, given, asked))
+        cells = cells.withColumn(f"{margin}_target", F.least(f"{margin}_n", level * F.col(f"{margin}_share")))
     return cells
 
 
@@ -157,7 +216,7 @@ def rake(cells: DataFrame) -> DataFrame:
             after = _with_group(after, margin, now=F.sum(F.col("n") * F.least(_product(), F.lit(1.0))))
             scaled = F.col(f"{margin}_factor") * F.col(f"{margin}_target") / F.col("now")
             after = cut_lineage(after.withColumn(
-                f"{margin}_factor", F.greatest(F.least(scaled, F.lit(10.0)), F.lit(0.1))).drop("now"))
+                f"{margin}_factor", F.when(F.col("now") > 0, scaled).otherwise(F.col(f"{margin}_factor"))).drop("now"))
         after = after.withColumn("probability", F.least(_product(), F.lit(1.0)))
         moved = after.agg(F.sum(F.col("n") * F.abs(F.col("probability") - F.col("before")))).first()[0] or 0
         cells = after.drop("before")
@@ -166,21 +225,34 @@ def rake(cells: DataFrame) -> DataFrame:
     return cells
 
 
-def weigh(described: DataFrame, exponent: float = SHARE_EXPONENT) -> DataFrame:
+def margins_reached(cells: DataFrame) -> DataFrame:
+    """For each group of raked cells: wanted and expected share of the sample, and ``short``.
+
+    ``short`` marks groups that are kept whole and still miss their wanted share.
+    """
+    size = cells.agg(F.sum(F.col("n") * F.col("probability"))).first()[0] or 1
+    tables = [cells.groupBy(F.lit(m).alias("margin"), F.col(m).cast("string").alias("group")).agg(
+        F.sum("n").alias("n_tokens"), F.first(f"{m}_share").alias("wanted"),
+        (F.sum(F.col("n") * F.col("probability")) / size).alias("expected"),
+        (F.first(f"{m}_target") >= F.first(f"{m}_n")).alias("short")) for m in MARGINS]
+    return tables[0].union(tables[1]).union(tables[2])
+
+
+def weigh(described: DataFrame, exponent: float = SHARE_EXPONENT, wanted: dict[str, DataFrame] | None = None,
+          sampled: float = SAMPLED_SHARE, shortfall: float = SHORTFALL) -> DataFrame:
     """Add ``topic``, ``weight``, ``probability`` and ``kept`` to described documents.
 
     ``described`` is read several times, so it should be a written table. Null
     sources and languages are groups like any other. An empty table stays
-    empty.
+    empty. :func:`with_shares` and :func:`with_targets` explain the settings.
     """
     found = with_topics(described)
     cells = cut_lineage(found.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")))
-    weights = rake(with_targets(cells, exponent)).select(
+    weights = rake(with_targets(cut_lineage(with_shares(cells, exponent, wanted)), sampled, shortfall)).select(
         *[F.col(m).alias(f"{m}_group") for m in MARGINS], _product().alias("weight"), "probability")
     same = [F.col(m).eqNullSafe(F.col(f"{m}_group")) for m in MARGINS]
-    draw = F.pmod(F.xxhash64(F.lit("mix"), "row.doc_id", "n_tokens"), F.lit(2**40)) / F.lit(2.0**40)
     return (found.join(weights, same).drop(*[f"{m}_group" for m in MARGINS])
-            .withColumn("kept", draw < F.col("probability")))
+            .withColumn("kept", F.col("draw") < F.col("probability")).drop("draw"))
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:
@@ -190,6 +262,10 @@ def mixture_report(docs: DataFrame) -> DataFrame:
     return weigh(described).select("row.doc_id", *MARGINS, "n_tokens", "weight", "probability", "kept")
 
 
-def sample_mixture(docs: DataFrame) -> DataFrame:
-    """The sampled documents with all their columns."""
-    return weigh(cut_lineage(describe(docs))).where("kept").select("row.*")
+def sample_mixture(docs: DataFrame, **settings) -> DataFrame:
+    """The sampled documents with all their columns; ``settings`` are those of :func:`weigh`.
+
+    Null and empty texts count as one token. Rows with the same id and text share one
+    draw, so repeated rows are kept or dropped together.
+    """
+    return weigh(cut_lineage(describe(docs)), **settings).where("kept").select("row.*")

@@ -259,6 +259,42 @@ def test_mixture_reaches_its_targets(spark, docs, texts, empty):
     assert mixing.mixture_report(empty).count() == 0
 
 
+def _plain_raking(tokens, targets, rounds=200):
+    """Sampling probabilities of a dense table of tokens whose margins have target tokens."""
+    factors = [np.ones(n) for n in tokens.shape]
+    chances = lambda: np.minimum(1, np.einsum("i,j,k->ijk", *factors))
+    for _ in range(rounds):
+        for axis, target in enumerate(targets):
+            now = (tokens * chances()).sum(axis=tuple(k for k in range(3) if k != axis))
+            factors[axis] *= target / now
+    return chances()
+
+
+def test_raking_equals_a_plain_one(spark):
+    tokens = np.random.default_rng(4).integers(50, 5000, (5, 3, 2))
+    cells = spark.createDataFrame([(f"s{a}", f"l{b}" if b else None, c, int(n)) for (a, b, c), n in np.ndenumerate(tokens)],
+                                  "source string, lang string, topic int, n long")
+    targets = []
+    for axis in range(3):
+        powers = tokens.sum(axis=tuple(k for k in range(3) if k != axis)) ** 0.8
+        targets.append(0.5 * tokens.sum() * powers / powers.sum())
+    plain = _plain_raking(tokens, targets)
+    for r in mixing.rake(mixing.with_targets(mixing.with_shares(cells), sampled=0.5)).collect():
+        assert r.probability == pytest.approx(plain[int(r.source[1]), int((r.lang or "l0")[1]), r.topic], abs=0.01)
+
+
+def test_many_small_sources_get_their_share(spark):
+    cells = spark.range(20001).selectExpr("id source", "'en' lang", "0 topic", "if(id = 0, 8000000, 100) n")
+    shares = mixing.with_shares(cells)
+    reached = {}
+    for shortfall in (mixing.SHORTFALL, 1):
+        raked = mixing.rake(mixing.with_targets(shares, shortfall=shortfall))
+        reached[shortfall] = {r.group: r for r in mixing.margins_reached(raked).where("margin = 'source'").collect()}
+    large = reached[mixing.SHORTFALL]["0"]
+    assert large.expected == pytest.approx(large.wanted, abs=0.01) and 0.28 < large.wanted < 0.31
+    assert reached[1]["0"].expected > 0.7 and reached[1]["1"].short and not reached[1]["0"].short
+
+
 def test_every_small_source_is_kept_more_fully(spark):
     rows = [(i, "a few words", "en", "large" if i < 1500 else f"site{i}") for i in range(3000)]
     report = mixing.mixture_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
@@ -267,6 +303,14 @@ def test_every_small_source_is_kept_more_fully(spark):
     assert min(p for source, p in chance.items() if source != "large") > 1.5 * chance["large"]
 
 
+def test_wanted_shares_are_met(spark):
+    rows = [(i, "some words of a text", "en" if i % 3 else "de", f"s{i % 4}") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    wanted = {"source": spark.createDataFrame([("s0", 3.0), ("s1", 1.0), ("other", 9.0)], "group string, share double")}
+    kept = Counter(r.source for r in mixing.sample_mixture(table, wanted=wanted).collect())
+    assert set(kept) == {"s0", "s1"} and kept["s0"] == pytest.approx(3 * kept["s1"], rel=0.2) and kept["s0"] > 950
+
+
 def test_rare_topics_and_copies_do_not_hide_each_other(spark):
     draw = random.Random(7)
     text = lambda k: " ".join(draw.choices([f"t{k}w{j}" for j in range(12)], k=60))
