@@ -19,7 +19,8 @@ a 32-bit number: of ten million words, one in 400 shares its number with another
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,8 +56,36 @@ def deal(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return order, own, starts[1:]
 
 
-def _packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
-    return [v.tobytes() for v in np.split(values, starts)] if len(values) else []
+def pack(values: np.ndarray) -> bytes:
+    """Compressed numbers; first bytes stand together, then second bytes, as most high bytes are 0."""
+    return zlib.compress(np.ascontiguousarray(values.ravel().view(np.uint8).reshape(-1, values.itemsize).T), 1)
+
+
+def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Compressed keys in ascending order, as the steps between them."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return unpack(packed, np.uint64).cumsum(dtype=np.uint64)
+
+
+def _unpack_all(packed: Iterable[bytes], kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(unpack(p, kind) for p in packed)])
+
+
+def _cut(values: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, starts) if len(values) else []
+
+
+def _unique(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, places = np.unique(values, return_inverse=True)
+    return found, places.astype(np.int32)
 
 
 class Block:
@@ -67,13 +96,12 @@ class Block:
         sizes = np.array([len(t) for t in read])
         tokens = np.concatenate(read)
         self.lengths = sizes - 1
-        self.words, self.places = np.unique(tokens, return_inverse=True)
+        self.words, self.places = _unique(tokens)
         served = np.ones(len(tokens), bool)
         served[np.cumsum(sizes) - sizes] = False
         self.served = np.flatnonzero(served)
         numbers = tokens >> _HALF
-        self.pairs, self.pair_places = np.unique(
-            numbers[self.served - 1] << _HALF | numbers[self.served], return_inverse=True)
+        self.pairs, self.pair_places = _unique(numbers[self.served - 1] << _HALF | numbers[self.served])
 
 
 @dataclass
@@ -140,16 +168,16 @@ def _seated(bucket: int, pairs: np.ndarray, counts: np.ndarray, tables: np.ndarr
     names, places = _names(pairs)
     joined = np.bincount(places.ravel(), np.tile(counts - tables, 2), len(names)).astype(np.int64)
     order, own, starts = deal(names & _NUMBER, parts)
-    return {"bucket": [bucket], "seated": [tables.astype(np.int64).tobytes()], "joined": [int((counts - tables).sum())],
-            "parts": [own.tolist()], "names": [_packed(names[order], starts)],
-            "name_joined": [_packed(joined[order], starts)]}
+    return {"bucket": [bucket], "seated": [pack(tables.astype(np.int64))], "joined": [int((counts - tables).sum())],
+            "parts": [own.tolist()], "names": [[pack_keys(x) for x in _cut(names[order], starts)]],
+            "name_joined": [[pack(x) for x in _cut(joined[order], starts)]]}
 
 
 def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """Different keys of all blocks, their counts, and the places of the blocks' keys in them."""
-    asked = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+    asked = [unpack_keys(k) for k in rows["keys"]]
     keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.bincount(places, np.concatenate([np.frombuffer(c, np.int32) for c in rows["counts"]]), len(keys))
+    counts = np.bincount(places, _unpack_all(rows["counts"], np.int32), len(keys))
     return keys, counts.astype(np.int64), places, np.cumsum([len(a) for a in asked])[:-1]
 
 
@@ -167,12 +195,12 @@ def _tables_by_name(rows: pd.DataFrame, draws: int) -> tuple[pd.DataFrame, np.nd
     Every customer who did not join a table has one of their own.
     """
     told, asking = rows[rows["bucket"].isna()].iloc[0], rows[rows["bucket"].notna()]
-    numbers = np.frombuffer(told["keys"], np.uint64) >> _HALF
+    numbers = unpack_keys(told["keys"]) >> _HALF
     names, places = np.unique(np.concatenate([numbers, numbers | _RESTAURANT]), return_inverse=True)
-    customers = np.bincount(places, np.tile(np.frombuffer(told["counts"], np.int64), 2), len(names))
+    customers = np.bincount(places, np.tile(unpack(told["counts"]), 2), len(names))
     tables = np.tile(customers.astype(np.int64), (draws, 1))
     for draw, own, joined in zip(asking["draw"], asking["names"], asking["joined"], strict=True):
-        tables[int(draw), np.searchsorted(names, np.frombuffer(own, np.uint64))] -= np.frombuffer(joined, np.int64)
+        tables[int(draw), np.searchsorted(names, unpack_keys(own))] -= unpack(joined)
     return asking, names, tables
 
 
@@ -191,18 +219,18 @@ def _sweep(seats: DataFrame, vocabulary: DataFrame, seated: DataFrame, totals: T
         for rows in whole_tasks(batches):
             asking, names, (tables,) = _tables_by_name(rows, 1)
             for bucket, own in zip(asking["bucket"], asking["names"], strict=True):
-                found = tables[np.searchsorted(names, np.frombuffer(own, np.uint64))]
-                yield pd.DataFrame({"task": [int(bucket)], "part": rows["task"].iloc[0], "tables": [found.tobytes()]})
+                found = tables[np.searchsorted(names, unpack_keys(own))]
+                yield pd.DataFrame({"task": [int(bucket)], "part": rows["task"].iloc[0], "tables": [pack(found)]})
 
     def seat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ways = _table_numbers(totals.discount)
         for rows in whole_tasks(batches):
             bucket = int(rows["task"].iloc[0])
             own, told = rows[rows["part"].isna()].iloc[0], rows[rows["part"].notna()].sort_values("part")
-            pairs, counts = np.frombuffer(own["keys"], np.uint64), np.frombuffer(own["counts"], np.int64)
+            pairs, counts = unpack_keys(own["keys"]), unpack(own["counts"])
             names, (word, restaurant) = _names(pairs)
             tables = np.empty(len(names), np.int64)
-            tables[deal(names & _NUMBER, parts)[0]] = np.frombuffer(b"".join(told["tables"]), np.int64)
+            tables[deal(names & _NUMBER, parts)[0]] = _unpack_all(told["tables"])
             opening = (STRENGTH + totals.discount * tables[restaurant]) * totals.parent(tables[word], before)
             drawn = draw_tables(counts, opening, totals.discount, ways, np.random.default_rng([bucket, step]))
             yield pd.DataFrame(_seated(bucket, pairs, counts, drawn, parts))
@@ -241,7 +269,8 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 counts = np.bincount(places[weights], minlength=len(keys)).astype(np.int32)
                 order, own, starts = deal(hashed, n)
                 yield pd.DataFrame({"task": first + own, "block": rows["task"].iloc[0],
-                                    "keys": _packed(keys[order], starts), "counts": _packed(counts[order], starts)})
+                                    "keys": [pack_keys(x) for x in _cut(keys[order], starts)],
+                                    "counts": [pack(x) for x in _cut(counts[order], starts)]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_tasks(batches):
@@ -257,8 +286,8 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 found |= _seated(task, keys, counts, np.ones_like(counts), parts)
             yield pd.DataFrame({"bucket": None, "seated": None, "joined": None, "parts": None, "names": None,
                                 "name_joined": None} | found | {
-                "task": [task], "keys": [keys.tobytes()], "counts": [counts.tobytes()],
-                "blocks": [rows["block"].tolist()], "places": [_packed(places.astype(np.int32), cuts)]})
+                "task": [task], "keys": [pack_keys(keys)], "counts": [pack(counts)],
+                "blocks": [rows["block"].tolist()], "places": [[pack(x) for x in _cut(places.astype(np.int32), cuts)]]})
 
     counted = cut_lineage(
         _by_task(_by_task(dealt).mapInPandas(ask, "task int, block int, keys binary, counts binary"))
@@ -280,48 +309,50 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def answer_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_tasks(batches):
             asked, drawn = rows[rows["seated"].isna()].iloc[0], rows["seated"].dropna()
-            tables = sum(np.frombuffer(x, np.int64) for x in drawn) / DRAWS
-            own = np.frombuffer(asked["counts"], np.int64) - totals.discount * tables
+            tables = sum(unpack(x) for x in drawn) / DRAWS
+            own = unpack(asked["counts"]) - totals.discount * tables
             own = np.concatenate([[0, 1 - totals.discount], own]).astype(np.float32)
             yield pd.DataFrame({"task": asked["blocks"], "bucket": asked["task"],
-                                "values": [own[np.frombuffer(p, np.int32)].tobytes() for p in asked["places"]]})
+                                "values": [pack(own[unpack(p, np.int32)]) for p in asked["places"]]})
 
     def answer_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_tasks(batches):
             asked = rows[rows["bucket"].isna()].iloc[0]
             _, names, tables = _tables_by_name(rows, DRAWS)
-            numbers = np.frombuffer(asked["keys"], np.uint64) >> _HALF
-            values = np.concatenate([[np.frombuffer(asked["counts"], np.int64)],
+            numbers = unpack_keys(asked["keys"]) >> _HALF
+            values = np.concatenate([[unpack(asked["counts"])],
                                      tables[:, np.searchsorted(names, numbers)],
                                      tables[:, np.searchsorted(names, numbers | _RESTAURANT)]])
             for block, places in zip(asked["blocks"], asked["places"], strict=True):
                 yield pd.DataFrame({"task": [block], "bucket": buckets + asked["task"],
-                                    "values": [values[:, np.frombuffer(places, np.int32)].tobytes()]})
+                                    "values": [pack(values[:, unpack(places, np.int32)])]})
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_tasks(batches):
             asked, replies = rows[rows["bucket"].isna()], rows[rows["bucket"].notna()].sort_values("bucket")
             block, of_pairs = Block(asked["text"]), replies["bucket"] < buckets
-            own = np.empty(len(block.pairs))
-            own[deal(block.pairs, buckets)[0]] = np.frombuffer(b"".join(replies["values"][of_pairs]), np.float32)
+            own = np.empty(len(block.pairs), np.float32)
+            own[deal(block.pairs, buckets)[0]] = _unpack_all(replies["values"][of_pairs], np.float32)
             told = np.empty((1 + 2 * DRAWS, len(block.words)), np.int64)
             told[:, deal(block.words >> _HALF, parts)[0]] = np.concatenate(
-                [np.frombuffer(x, np.int64).reshape(len(told), -1) for x in replies["values"][~of_pairs]], axis=1)
+                [unpack(x).reshape(len(told), -1) for x in replies["values"][~of_pairs]], axis=1)
             customers, served, restaurants = told[0], told[1:1 + DRAWS], told[1 + DRAWS:]
-            word, before = block.places[block.served], block.places[block.served - 1]
-            chance = own[block.pair_places]
-            for k in range(DRAWS):
-                new = STRENGTH + totals.discount * restaurants[k]
-                # Words that were never served are unknown, also where they share a number.
-                parent = totals.parent(np.where(customers > 0, served[k], 0), joined[k])
-                chance += new[before] * parent[word] / DRAWS
-            chance /= STRENGTH + customers[before]
+            # Words that were never served are unknown, also where they share a number.
+            parents = [totals.parent(np.where(customers > 0, x, 0), n) for x, n in zip(served, joined, strict=True)]
+            new = STRENGTH + totals.discount * restaurants
+            word, scores = block.places[block.served], np.empty(len(block.served))
+            for start in range(0, len(word), 2**18):
+                here = slice(start, start + 2**18)
+                before = block.places[block.served[here] - 1]
+                chance = own[block.pair_places[here]] + sum(
+                    n[before] * p[word[here]] for n, p in zip(new, parents, strict=True)) / DRAWS
+                scores[here] = np.log10(chance / (STRENGTH + customers[before]))
             base = np.log10((customers + 0.5) / (tokens + 0.5 * (types + 1)))
             starts = np.cumsum(block.lengths) - block.lengths
             yield pd.DataFrame({
                 key: asked["doc"], "held_out": asked["held_out"].astype(bool), "n_tokens": block.lengths,
                 "n_known": np.add.reduceat((customers > 0).astype(np.int64)[word], starts), "train_tokens": tokens,
-                "base_score": np.add.reduceat(base[word], starts), "score": np.add.reduceat(np.log10(chance), starts)})
+                "base_score": np.add.reduceat(base[word], starts), "score": np.add.reduceat(scores, starts)})
 
     asked = ["task", "keys", "counts", "blocks", "places"]
     seated, names = pairs.select(*asked), vocabulary.select(*asked)
