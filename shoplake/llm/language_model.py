@@ -33,7 +33,7 @@ from shoplake.llm.text import mix, word_hashes, words
 from shoplake.session import cut_lineage
 
 #: A block's texts, and the pairs of as many texts for a bucket, fit in a task's memory.
-BLOCK_BYTES = 24 * 2**20
+BLOCK_BYTES = 12 * 2**20
 #: Buckets of pairs for each part of the words, which are far fewer.
 BUCKETS_A_PART = 8
 STRENGTH = 1.0
