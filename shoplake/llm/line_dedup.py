@@ -2,14 +2,13 @@
 
 Two Bloom filters over line hashes are filled in one pass: bits set once, and bits
 set at least twice. Only lines whose bits are all in the second filter can be
-repeats, so only their hashes are shuffled, to be counted exactly. The filters have
-a fixed size; on a corpus that fills them more lines are suspected, and the result
-stays the same.
+repeats, so only their hashes are shuffled, to be counted exactly. The filters grow
+with the number of lines, up to what fits in memory everywhere. On a corpus beyond
+that more lines are suspected, and the result stays the same.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +21,11 @@ from shoplake.session import cut_lineage
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
-#: Each filter has 2**27 bits (16 MB), in segments that are merged separately.
-FILTER_BITS = 2**27
+#: Bits of each filter for every line; with two bits a line, about 1 in 70 others is suspected.
+BITS_PER_LINE = 16
+#: The largest filter has 2**31 bits (256 MB): enough for 134 million lines.
+MAX_FILTER_BITS = 2**31
+#: Filters are merged in segments of this size.
 SEGMENT_BITS = 2**19
 SPREAD = 64
 
@@ -43,20 +45,30 @@ def _keys(text: str | None, min_length: int) -> set[bytes]:
     return {xxhash.xxh3_128_digest(key) for key in found if key is not None}
 
 
-def _bits(keys: np.ndarray) -> np.ndarray:
-    """The two filter bits of each 128-bit hash, as rows."""
-    return (keys.view(np.uint64).reshape(-1, 2) % np.uint64(FILTER_BITS)).astype(np.int64)
+def _bits(keys: np.ndarray, size: int) -> np.ndarray:
+    """The bits of each 128-bit hash in a filter of ``size`` bits, two in a row."""
+    return (keys.view(np.uint64).reshape(-1, 2) % np.uint64(size)).astype(np.int64)
 
 
 def _as_array(keys: set[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(keys), np.uint8)
 
 
+def filter_bits(docs: DataFrame, text: str, min_length: int) -> int:
+    """A filter size, a power of two, for all lines of ``docs`` that may be long enough."""
+    newlines = F.length(text) - F.length(F.replace(text, F.lit("\n")))
+    most = F.least(newlines + 1, F.floor(F.length(text) / max(min_length, 1)))
+    lines = docs.agg(F.sum(most)).first()[0] or 0
+    return min(max(2 ** (lines * BITS_PER_LINE).bit_length(), SEGMENT_BITS), MAX_FILTER_BITS)
+
+
 def repeated_bits(docs: DataFrame, text: str, min_length: int) -> np.ndarray:
     """The filter of bits that at least two documents set, as one byte for eight bits."""
+    size = filter_bits(docs, text, min_length)
+
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [_bits(_as_array(_keys(x, min_length))) for x in batch[text]]
+            rows = [_bits(_as_array(_keys(x, min_length)), size) for x in batch[text]]
             bits, counts = np.unique(np.concatenate([np.unique(r) for r in rows] or [[]]),
                                      return_counts=True)
             segments = bits.astype(np.int64) // SEGMENT_BITS
@@ -67,20 +79,25 @@ def repeated_bits(docs: DataFrame, text: str, min_length: int) -> np.ndarray:
                                     "twice": [offsets[counts[here] > 1].tobytes()]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filters = defaultdict(lambda: np.zeros((2, SEGMENT_BITS), bool))
+        pack = lambda: pd.DataFrame({"segment": [current], "bits": [np.packbits(again).tobytes()]})
+        current = None
         for batch in batches:
             for segment, once, twice in batch.itertuples(index=False):
-                seen, again = filters[segment]
+                if segment != current:
+                    if current is not None:
+                        yield pack()
+                    current, seen, again = segment, np.zeros(SEGMENT_BITS, bool), np.zeros(SEGMENT_BITS, bool)
                 bits = np.frombuffer(once, np.int32)
                 again[bits[seen[bits]]] = True
                 again[np.frombuffer(twice, np.int32)] = True
                 seen[bits] = True
-        for segment, (_, again) in filters.items():
-            yield pd.DataFrame({"segment": [segment], "bits": [np.packbits(again).tobytes()]})
+        if current is not None:
+            yield pack()
 
     merged = (docs.select(text).mapInPandas(fill, "segment int, once binary, twice binary")
-              .repartition("segment").mapInPandas(merge, "segment int, bits binary"))
-    whole = np.zeros(FILTER_BITS // 8, np.uint8)  # fixed size, whatever the corpus holds
+              .repartition("segment").sortWithinPartitions("segment")
+              .mapInPandas(merge, "segment int, bits binary"))
+    whole = np.zeros(size // 8, np.uint8)  # at most MAX_FILTER_BITS
     for segment, bits in merged.toLocalIterator():
         start = segment * SEGMENT_BITS // 8
         whole[start:start + SEGMENT_BITS // 8] = np.frombuffer(bits, np.uint8)
@@ -101,7 +118,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             found = [_as_array(_keys(x, min_length)) for x in batch["text"]]
             keys = np.concatenate(found or [np.zeros(0, np.uint8)])
-            bits = _bits(keys)
+            bits = _bits(keys, 8 * len(shared.value))
             hit = (shared.value[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1).all(axis=1)
             docs_of = np.repeat(batch["doc"].to_numpy(), [len(k) // 16 for k in found])
             yield pd.DataFrame({"doc": docs_of[hit], "line": [
