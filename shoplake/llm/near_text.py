@@ -38,8 +38,9 @@ MIN_PERCENT = 75
 SYMBOLS, CHUNK = 32, 4
 #: Signatures this many bits apart (about 19 of 32 symbols) are no candidates.
 MAX_BITS_APART = 152
-#: A bucket's full comparison is cut into blocks of about this many members.
+#: A bucket's full comparison is cut into blocks of about this many members and shingles.
 BLOCK = 1024
+BLOCK_SHINGLES = 2**21
 
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -88,7 +89,7 @@ def _bits_apart(a: Column, b: Column) -> Column:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """(bucket, size, node, signature) for all buckets with more than one class."""
+    """(bucket, size, blocks, node, signature) for all buckets with more than one class."""
     keys = []
     for chunk in range(SYMBOLS // CHUNK):
         for gone in range(CHUNK):
@@ -96,9 +97,10 @@ def _buckets(classes: DataFrame) -> DataFrame:
             rest -= (rest >> 63) << 64  # as a signed integer
             keys.append(F.xxhash64(F.lit(CHUNK * chunk + gone),
                                    F.col("signature")[chunk].bitwiseAND(F.lit(rest))))
-    rows = classes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return rows.join(sizes, "bucket").join(classes.select("node", "signature"), "node")
+    rows = classes.select("node", "n_shingles", F.explode(F.array(*keys)).alias("bucket"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), blocks.cast("int").alias("blocks")).where("size > 1")
+    return rows.drop("n_shingles").join(sizes, "bucket").join(classes.select("node", "signature"), "node")
 
 
 def _sets(docs: DataFrame, classes: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -172,18 +174,17 @@ def _links_in_block(nodes: list, groups: np.ndarray, sets: list[np.ndarray]) ->
 
 def _links_between_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """All further links inside buckets whose members are not yet one group."""
-    members = (buckets.select("bucket", "size", "node").join(groups, "node", "left")
+    members = (buckets.select("bucket", "blocks", "node").join(groups, "node", "left")
                .withColumn("group", F.coalesce("component", "node")).drop("component"))
     torn = members.groupBy("bucket").agg(
         F.min("group").alias("low"), F.max("group").alias("high"),
         F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members")).where("low < high")
     # Many buckets have the same members; one of each is enough.
     torn = torn.groupBy("members").agg(F.min("bucket").alias("bucket")).select("bucket")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.hash("node"), blocks)
-    tasks = F.transform(F.sequence(F.lit(0), blocks - 1),
+    own = F.pmod(F.hash("node"), "blocks")
+    tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    work = members.join(torn, "bucket").select("bucket", "node", "group", F.explode(tasks).alias("blocks"))
+    work = members.join(torn, "bucket").select("bucket", "node", "group", F.explode(tasks).alias("pair"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for bucket in whole_tasks(batches):
@@ -194,7 +195,7 @@ def _links_between_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame
 
     kind = members.schema["node"].dataType.simpleString()
     return (work.join(sets, "node")
-            .select(F.xxhash64("bucket", "blocks").alias("task"), "node", "group", "shingles")
+            .select(F.xxhash64("bucket", "pair").alias("task"), "node", "group", "shingles")
             .repartition("task").sortWithinPartitions("task").mapInPandas(compare, f"a {kind}, b {kind}"))
 
 
@@ -209,7 +210,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     signed = cut_lineage(_signatures(docs))
     classes = cut_lineage(signed.where("n_shingles > 0").groupBy("fingerprint").agg(
-        F.min("doc").alias("node"), F.any_value("signature").alias("signature"))
+        F.min("doc").alias("node"), F.any_value("n_shingles").alias("n_shingles"),
+        F.any_value("signature").alias("signature"))
         .where("node is not null"))
     buckets = cut_lineage(_buckets(classes))
     sets = cut_lineage(_sets(docs.where("doc is not null"), classes, buckets))
