@@ -79,8 +79,9 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     assert near_text.near_duplicates(empty).count() == 0
 
 
-def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_text, "BLOCK", 3)
+@pytest.mark.parametrize("limit", [("BLOCK", 3), ("BLOCK_SHINGLES", 150)])
+def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch, limit):
+    monkeypatch.setattr(near_text, *limit)
     base = [f"w{k}" for k in range(60)]
     rows = [(i, " ".join(base[:5 * i % 55] + [f"new{i}"] + base[5 * i % 55 + 1:])) for i in range(40)]
     got = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
@@ -104,6 +105,21 @@ def test_shared_lines_stay_in_one_document(docs, texts, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_line_filter_grows_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SEGMENT_BITS", 2**10)
+    line = F.concat(F.lit("a line of at least forty characters, number "), "id")
+    text = F.concat_ws("\n", line, F.when(F.col("id") % 100 == 0, F.lit("the same line, held by every hundredth document")))
+    docs = lambda n: spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text"))
+    few, many = (line_dedup.filter_bits(docs(n), "text", 40) for n in (1000, 16000))
+    assert 16 * few == many >= 16 * 16000
+    suspected = np.unpackbits(line_dedup.repeated_bits(docs(16000), "text", 40)).mean()
+    assert 0 < suspected < 0.02
+    gone = line_dedup.repeated_lines(docs(16000)).agg(F.count("*"), F.sum(F.size("lines"))).first()
+    assert tuple(gone) == (159, 159)
+    monkeypatch.setattr(line_dedup, "MAX_FILTER_BITS", 2**10)  # nearly every line is suspected
+    assert line_dedup.repeated_lines(docs(16000)).count() == 159
+
+
 def test_quality_counts_and_verdicts(docs, texts, empty):
     for r in quality.quality_report(docs).collect():
         text = texts[r.doc_id] or ""
@@ -191,6 +207,17 @@ def test_token_counts_equal_the_library():
     assert [transducer.count(t) for t in texts] == [len(x) for x in library.encode(texts)]
 
 
+def test_token_counts_of_texts_without_blanks(monkeypatch):
+    path = _tokenizer("piece_bpe_32k.model")
+    monkeypatch.setattr(token_counts, "MAX_STATES", 50)  # states are dropped while a word is read
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(letters, k=3000)) for letters in ("abcdeinrst", "aA0+/=", "中文é<>-", "a")]
+    transducer = token_counts.Transducer(path)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert [transducer.count(t) for t in texts] == [len(x) for x in library.encode(texts)]
+    assert len(transducer.states) <= 50
+
+
 def test_token_count_rows(docs, texts, empty):
     path = _tokenizer("piece_bpe_32k.model")
     got = token_counts.count_tokens(docs, path, 100)
