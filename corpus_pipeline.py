@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame that is written as
 Parquet and read again as the next stage's ``docs``. All stages but the last return
-the columns of the documents.
+the columns of the documents. Documents without words (null, empty or blank texts) go in
+the first stage, or in the second if they lose their last words there. Of repeated rows
+one stays. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import line_dedup, mixing, near_text, packing, quality
+from shoplake.llm.text import BLANK
 from shoplake.session import configure, cut_lineage
 
 
@@ -22,8 +25,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, less the lines that many of them share."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    """All documents, less the lines that many of them share; those left without words go."""
+    cleaned = line_dedup.drop_repeated_lines(docs).where(F.col("cleaned.text").rlike(f"[^{BLANK[1:]}"))
     return cleaned.select(cleaned.row.withField("text", cleaned.cleaned.text).alias("row")).select("row.*")
 
 
