@@ -29,3 +29,19 @@ def no_small_tables(spark):
     spark.conf.set(limit, "-1")
     yield
     spark.conf.set(limit, before)
+
+
+def test_documents_are_stored_compressed(spark, small_dir):
+    for job in (history.order_documents_json_job, history.order_history_pages_job):
+        out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        rows = job(spark, small_dir, out).select("document").collect()
+        assert glob.glob(out + "/json/*.txt.gz") and not glob.glob(out + "/json/*.txt")
+        assert sorted(r.value for r in spark.read.text(out + "/json").collect()) == sorted(r.document for r in rows)
+
+
+def test_sizes_of_orders_are_those_of_their_documents(spark, odd_dir):
+    shop = load(spark, odd_dir)
+    documents = history.order_documents(shop.shop_orders, shop.order_items)
+    columns = ["customer_id", "order_id", "order_size"]
+    sizes = history.order_sizes(shop.shop_orders, shop.order_items).select(columns)
+    assert sizes.exceptAll(documents.select(columns)).count() == 0 and sizes.count() == documents.count()
