@@ -40,9 +40,8 @@ def _units_per_customer_product(shop: Shop) -> DataFrame:
     items = shop.order_items.select("order_item_id", "order_id", "product_id", "quantity")
     orders = shop.shop_orders.select("order_id", "customer_id")
     lines = distinct_lines(items.join(orders, "order_id", "inner"))
-    per_product = lines.groupBy("customer_id", "product_id").agg(
+    return lines.groupBy("customer_id", "product_id").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("units"))
-    return per_product.join(shop.products.select("product_id"), "product_id", "left_semi")
 
 
 def purchases_by_category(shop: Shop, keep_uncategorized: bool = False) -> DataFrame:
@@ -55,7 +54,10 @@ def purchases_by_category(shop: Shop, keep_uncategorized: bool = False) -> DataF
     links = category_links(shop, keep_unresolved=keep_uncategorized).select(
         "product_id", "category_id", "category_name")
     how = "left" if keep_uncategorized else "inner"
-    per_category = (per_product.join(links, "product_id", how)
+    # Links meet the products first, so the units meet one table only: Spark splits
+    # the best-selling product in a single join, but not in two joins on one key.
+    known = shop.products.select("product_id").distinct().join(links, "product_id", how)
+    per_category = (per_product.join(known, "product_id", "inner")
                     .groupBy("customer_id", "category_id", "category_name")
                     .agg(F.sum("units").alias("number_purchased")))
     customers = shop.customers.select("customer_id",

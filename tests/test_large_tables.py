@@ -31,6 +31,11 @@ def no_small_tables(spark):
     spark.conf.set(limit, before)
 
 
+def test_units_meet_the_products_in_one_join(spark, small_dir, no_small_tables):
+    for outer in (False, True):
+        assert "LeftSemi" not in _plan(categories.purchases_by_category(load(spark, small_dir), outer))
+
+
 def test_documents_are_stored_compressed(spark, small_dir):
     for job in (history.order_documents_json_job, history.order_history_pages_job):
         out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
