@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from shoplake import schema as S
 from shoplake.functions.periods import day_number, month_number, period_number
+from shoplake.operators.joins import bounded_broadcast
 from shoplake.plans.sales import DEFAULT_END, DEFAULT_START, check_parameters, dated_lines
 from shoplake.session import cut_lineage, run_path
 from shoplake.sources.kept import KeptTables
@@ -69,7 +70,12 @@ def merge_new_lines(spark: SparkSession, table: str, new_items: DataFrame, order
         F.col("sign").alias("lines"))).where("revenue != 0 or units != 0 or lines != 0"))
     months = _parts(changes)
     # Totals that fall to no lines stay as rows of zeros, so that a month is never left without rows.
-    days = _totals(kept.read("days", months).unionByName(changes))
+    # Months that have no totals yet take the changes as they are.
+    held = sorted(kept.parts("days") & set(months))
+    days = changes
+    if held:
+        known = F.col("part").isin(held)
+        days = _totals(kept.read("days", held).unionByName(changes.where(known))).unionByName(changes.where(~known))
     lines = stored.join(ids, "order_item_id", "left_anti").select(new.columns).unionByName(new)
     kept.change(kept.last_change() + 1, {"days": (days, months), "lines": (lines, ranges)})
 
@@ -96,6 +102,8 @@ def sales_from_totals(shop: Shop, table: str, start, end, interval: str) -> Data
     days = (kept.read("days", months)
             .where((F.col("day") >= F.lit(first.date())) & (F.col("day") < F.lit(last.date())) & (F.col("lines") > 0))
             .select("product_id", "product_name", "day", "revenue", "units"))
+    # Few orders fall on one instant, so their lines are found without shuffling all lines.
+    shop = shop.replace(shop_orders=bounded_broadcast(shop.shop_orders.where(F.col("order_date") == F.lit(last))))
     instant = dated_lines(shop, last, last) if first <= last else dated_lines(shop, last, last).limit(0)
     rows = days.unionByName(instant.select(
         "product_id", "product_name", F.to_date("order_date").alias("day"), F.col("price").alias("revenue"),

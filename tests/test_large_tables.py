@@ -50,3 +50,9 @@ def test_sizes_of_orders_are_those_of_their_documents(spark, odd_dir):
     columns = ["customer_id", "order_id", "order_size"]
     sizes = history.order_sizes(shop.shop_orders, shop.order_items).select(columns)
     assert sizes.exceptAll(documents.select(columns)).count() == 0 and sizes.count() == documents.count()
+
+
+def test_report_from_totals_shuffles_no_lines_to_orders(spark, small_dir, no_small_tables):
+    shop, table = load(spark, small_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    incremental.merge_new_lines(spark, table, shop.order_items, shop.shop_orders)
+    assert "SortMergeJoin" not in _plan(incremental.sales_from_totals(shop, table, "11-01-2019", "03-01-2020", "week"))
