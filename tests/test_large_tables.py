@@ -52,6 +52,11 @@ def test_sizes_of_orders_are_those_of_their_documents(spark, odd_dir):
     assert sizes.exceptAll(documents.select(columns)).count() == 0 and sizes.count() == documents.count()
 
 
+def test_lines_are_checked_once_for_both_tables(spark, small_dir, no_small_tables):
+    for rows in maintenance.quarantine_order_items(load(spark, small_dir)):
+        assert "Join" not in _plan(rows)
+
+
 def test_report_from_totals_shuffles_no_lines_to_orders(spark, small_dir, no_small_tables):
     shop, table = load(spark, small_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     incremental.merge_new_lines(spark, table, shop.order_items, shop.shop_orders)
