@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.periods import month_number, week_number
-from shoplake.operators.joins import category_links
+from shoplake.operators.joins import bounded_broadcast, category_links
 from shoplake.operators.keys import with_position
 from shoplake.operators.sets import top_per_group
 from shoplake.functions.labels import VALID_STATUSES
 from shoplake.sources.tables import Shop, distinct_lines, distinct_updates, load
-from shoplake.session import run_path
+from shoplake.session import cut_lineage, run_path
 
 # HLL sketch sizes (log2 of buckets): relative standard error ~ 1.04 / sqrt(2^k).
 BUYERS_PER_PRODUCT_MONTH_LG_K = 14
@@ -106,16 +106,21 @@ def frequent_product_sets(shop: Shop, share: Fraction = Fraction(1, 200)) -> Dat
     return frequent_sets(baskets, max(1, math.ceil(share * baskets.count())))
 
 
+# Product ids sent to every task at most: 32 MB of them.
+BROADCAST_IDS = 4_000_000
+
+
 def product_pairs_bought_together(shop: Shop, min_orders: int = 20) -> DataFrame:
     """Pairs of distinct products found together in at least ``min_orders`` orders.
 
     Only products in that many orders can be part of such a pair, so all others
     are dropped before pairs are formed. Pairs are counted on the map side first.
     """
-    lines = shop.order_items.select("order_id", "product_id").distinct()
-    often = (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") >= min_orders).select("product_id"))
-    lines = lines.join(often, "product_id", "left_semi")
+    lines = shop.order_items.select("order_id", "product_id").repartition("order_id").distinct()
+    often = cut_lineage(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") >= min_orders).select("product_id"))
+    # Up to that many ids are sent to the lines, which then stay dealt by order for the pairs.
+    lines = lines.join(bounded_broadcast(often, BROADCAST_IDS), "product_id", "left_semi")
     other = lines.select("order_id", F.col("product_id").alias("product_b"))
     return (lines.withColumnRenamed("product_id", "product_a").join(other, "order_id")
             .where("product_a < product_b").groupBy("product_a", "product_b")

@@ -61,3 +61,8 @@ def test_report_from_totals_shuffles_no_lines_to_orders(spark, small_dir, no_sma
     shop, table = load(spark, small_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     incremental.merge_new_lines(spark, table, shop.order_items, shop.shop_orders)
     assert "SortMergeJoin" not in _plan(incremental.sales_from_totals(shop, table, "11-01-2019", "03-01-2020", "week"))
+
+
+def test_pairs_need_no_shuffle_by_product(spark, small_dir, no_small_tables):
+    plan = _plan(analytics.product_pairs_bought_together(load(spark, small_dir)))
+    assert "LeftSemi" in plan and "hashpartitioning(product_id" not in plan
