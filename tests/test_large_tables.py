@@ -31,6 +31,12 @@ def no_small_tables(spark):
     spark.conf.set(limit, before)
 
 
+def test_more_rows_make_more_partitions_not_larger_ones(spark, small_dir):
+    load(spark, small_dir)
+    rows = spark.range(8_000_000).select(F.xxhash64("id").alias("key")).distinct()
+    assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_units_meet_the_products_in_one_join(spark, small_dir, no_small_tables):
     for outer in (False, True):
         assert "LeftSemi" not in _plan(categories.purchases_by_category(load(spark, small_dir), outer))
