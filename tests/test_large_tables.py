@@ -10,8 +10,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.plans import analytics, categories, history, incremental, maintenance
+from shoplake.operators import quality
+from shoplake.plans import analytics, categories, history, incremental, lookups, maintenance
+from shoplake.sources.kept import KeptTables
 from shoplake.sources.tables import load
+from shoplake.streaming.common import merge_batch
 
 
 def _plan(df) -> str:
@@ -72,3 +75,16 @@ def test_report_from_totals_shuffles_no_lines_to_orders(spark, small_dir, no_sma
 def test_pairs_need_no_shuffle_by_product(spark, small_dir, no_small_tables):
     plan = _plan(analytics.product_pairs_bought_together(load(spark, small_dir)))
     assert "LeftSemi" in plan and "hashpartitioning(product_id" not in plan
+
+
+def test_a_task_reads_a_small_piece_of_a_large_file(spark, small_dir):
+    load(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    rows = spark.range(5_000_000).select(F.xxhash64("id").alias("key")).coalesce(1)
+    rows.write.option("parquet.block.size", 2**22).parquet(folder)
+    fewest = "spark.sql.files.minPartitionNum"
+    spark.conf.set(fewest, "1")
+    try:
+        assert spark.read.parquet(folder).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset(fewest)
