@@ -30,7 +30,7 @@ from shoplake.operators.joins import bounded_broadcast, category_links
 from shoplake.operators.keys import with_position
 from shoplake.operators.sets import top_per_group
 from shoplake.functions.labels import VALID_STATUSES
-from shoplake.sources.tables import Shop, distinct_lines, distinct_updates, load
+from shoplake.sources.tables import Shop, distinct_lines, distinct_lines_by_order, distinct_updates, load
 from shoplake.session import cut_lineage, run_path
 
 # HLL sketch sizes (log2 of buckets): relative standard error ~ 1.04 / sqrt(2^k).
@@ -421,8 +421,8 @@ def basket_size_by_month(shop: Shop) -> DataFrame:
     order_date. products_per_order is the mean number of distinct products
     per order.
     """
-    lines = distinct_lines(shop.order_items.select("order_item_id", "order_id", "product_id",
-                                                   "quantity"))
+    lines = distinct_lines_by_order(shop.order_items.select("order_item_id", "order_id", "product_id",
+                                                            "quantity"))
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.col("quantity").cast("bigint")).alias("_units"),

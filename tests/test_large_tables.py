@@ -88,3 +88,8 @@ def test_a_task_reads_a_small_piece_of_a_large_file(spark, small_dir):
         assert spark.read.parquet(folder).rdd.getNumPartitions() > 1
     finally:
         spark.conf.unset(fewest)
+
+
+def test_basket_sizes_shuffle_lines_once(spark, small_dir, no_small_tables):
+    # lines, orders and the sums of months
+    assert _plan(analytics.basket_size_by_month(load(spark, small_dir))).count("Exchange") == 3
