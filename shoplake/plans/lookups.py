@@ -14,7 +14,7 @@ from shoplake.functions.periods import month_number
 from shoplake.functions.timeutil import local_to_utc
 from shoplake.operators import filters, joins
 from shoplake.operators.sets import replicate
-from shoplake.sources.tables import Shop, distinct_lines, load
+from shoplake.sources.tables import Shop, distinct_lines, distinct_lines_by_order, load
 
 # The wholesale customer, the shop's largest buyer.
 WHOLESALE_CUSTOMER = 10000000001
@@ -95,7 +95,7 @@ def local_times_to_utc(shop: Shop, zone: str = SHOP_ZONE) -> DataFrame:
 
 def order_total_drift(shop: Shop) -> DataFrame:
     """Orders whose stored total differs from the sum of their items' prices."""
-    items = distinct_lines(shop.order_items.select("order_item_id", "order_id", "price"))
+    items = distinct_lines_by_order(shop.order_items.select("order_item_id", "order_id", "price"))
     sums = items.groupBy("order_id").agg(F.sum("price").alias("_sum"))
     joined = shop.shop_orders.select("order_id", "order_total").join(sums, "order_id", "left")
     items_total = F.coalesce("_sum", F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")

@@ -93,3 +93,7 @@ def test_a_task_reads_a_small_piece_of_a_large_file(spark, small_dir):
 def test_basket_sizes_shuffle_lines_once(spark, small_dir, no_small_tables):
     # lines, orders and the sums of months
     assert _plan(analytics.basket_size_by_month(load(spark, small_dir))).count("Exchange") == 3
+
+
+def test_order_totals_shuffle_lines_once(spark, small_dir, no_small_tables):
+    assert _plan(lookups.order_total_drift(load(spark, small_dir))).count("Exchange") == 2
