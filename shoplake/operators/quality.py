@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.labels import VALID_STATUSES
 from shoplake.operators.mutations import backfill_status
 from shoplake.session import cut_lineage
-from shoplake.sources.tables import Shop, distinct_lines
+from shoplake.sources.tables import Shop, distinct_lines_by_order
 
 # Longest text each column may hold, in Unicode code points.
 MAX_LENGTHS = (
@@ -110,7 +110,7 @@ def refuse_rows(shop: Shop) -> tuple[Shop, dict[str, DataFrame]]:
     for table in ("customers", "products", "categories", "product_categories", "shop_orders", "order_items"):
         rows = shop.table(table)
         if table == "order_items":
-            rows = distinct_lines(rows)
+            rows = distinct_lines_by_order(rows)
         if table == "shop_orders":
             rows = backfill_status(rows)
         columns, missing = rows.columns, F.lit(False)

@@ -97,3 +97,10 @@ def test_basket_sizes_shuffle_lines_once(spark, small_dir, no_small_tables):
 
 def test_order_totals_shuffle_lines_once(spark, small_dir, no_small_tables):
     assert _plan(lookups.order_total_drift(load(spark, small_dir))).count("Exchange") == 2
+
+
+def test_lines_are_refused_without_a_shuffle_for_copies_alone(spark, small_dir, no_small_tables, monkeypatch):
+    plans, write = [], quality.cut_lineage
+    monkeypatch.setattr(quality, "cut_lineage", lambda rows: plans.append(_plan(rows)) or write(rows))
+    quality.refuse_rows(load(spark, small_dir))
+    assert "hashpartitioning(order_id" in plans[-1] and "hashpartitioning(order_item_id" not in plans[-1]
