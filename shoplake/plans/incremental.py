@@ -59,7 +59,17 @@ def merge_new_lines(spark: SparkSession, table: str, new_items: DataFrame, order
     new = cut_lineage(new_items.join(orders.select("order_id", F.to_date("order_date").alias("day")), "order_id")
                       .select(*LINE_SCHEMA.names).dropDuplicates()
                       .withColumn("part", F.floor(F.col("order_item_id") / ID_RANGE)))
-    ranges = _parts(new)
+    ranges, number = _parts(new), kept.last_change() + 1
+    if not kept.parts("lines") & set(ranges) and not kept.parts("days"):
+        # The first lines meet no earlier ones. They are dealt by day, so that they are
+        # summed and written to their months without further shuffles.
+        days = _totals(new.select("product_id", "product_name", "day", F.col("price").alias("revenue"),
+                                  F.col("quantity").alias("units"))
+                       .repartitionByRange("day", "product_id")
+                       .withColumn("part", month_number("day")).withColumn("lines", F.lit(1)))
+        months = _parts(new.select(month_number("day").alias("part")))
+        kept.change(number, {"days": (days, months), "lines": (new, ranges)}, as_dealt=["days"])
+        return
     stored = kept.read("lines", ranges)
     ids = new.select("order_item_id")
     earlier = stored.join(ids, "order_item_id", "left_semi").select(new.columns)
@@ -77,7 +87,7 @@ def merge_new_lines(spark: SparkSession, table: str, new_items: DataFrame, order
         known = F.col("part").isin(held)
         days = _totals(kept.read("days", held).unionByName(changes.where(known))).unionByName(changes.where(~known))
     lines = stored.join(ids, "order_item_id", "left_anti").select(new.columns).unionByName(new)
-    kept.change(kept.last_change() + 1, {"days": (days, months), "lines": (lines, ranges)})
+    kept.change(number, {"days": (days, months), "lines": (lines, ranges)})
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:

@@ -104,3 +104,12 @@ def test_lines_are_refused_without_a_shuffle_for_copies_alone(spark, small_dir,
     monkeypatch.setattr(quality, "cut_lineage", lambda rows: plans.append(_plan(rows)) or write(rows))
     quality.refuse_rows(load(spark, small_dir))
     assert "hashpartitioning(order_id" in plans[-1] and "hashpartitioning(order_item_id" not in plans[-1]
+
+
+def test_first_lines_are_summed_without_looking_for_earlier_ones(spark, small_dir, monkeypatch):
+    shop, folder, read = load(spark, small_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    monkeypatch.setattr(KeptTables, "read", lambda *args, f=KeptTables.read, **more: read.append(args) or f(*args, **more))
+    incremental.merge_new_lines(spark, folder, shop.order_items, shop.shop_orders)
+    assert not read
+    lines = shop.order_items.dropDuplicates().join(shop.shop_orders, "order_id")
+    assert incremental.read_daily(spark, folder).agg(F.sum("quantity_sold")).first() == lines.agg(F.sum("quantity")).first()
