@@ -113,3 +113,13 @@ def test_first_lines_are_summed_without_looking_for_earlier_ones(spark, small_di
     assert not read
     lines = shop.order_items.dropDuplicates().join(shop.shop_orders, "order_id")
     assert incremental.read_daily(spark, folder).agg(F.sum("quantity_sold")).first() == lines.agg(F.sum("quantity")).first()
+
+
+def test_a_batch_of_new_parts_meets_no_earlier_rows(spark, monkeypatch):
+    batch = spark.createDataFrame([(1, 5, 1), (2, 6, 2)], "id long, n long, part long")
+    kept = KeptTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), {"a": batch.drop("part").schema})
+    with monkeypatch.context() as patch:
+        patch.delattr(KeptTables, "read")
+        merge_batch(kept, "a", batch, ["id"], 0)
+    merge_batch(kept, "a", spark.createDataFrame([(2, 7, 2), (3, 8, 3)], batch.schema), ["id"], 1)
+    assert sorted(kept.read("a").select("id", "n").collect()) == [(1, 5), (2, 7), (3, 8)]
