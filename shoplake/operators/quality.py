@@ -65,6 +65,18 @@ def _value_faults(table: str) -> dict[tuple[str, str], Column]:
     return faults
 
 
+def _known(keys: DataFrame, flag: str) -> DataFrame:
+    """The distinct values of a key column, marked by ``flag``.
+
+    All but the keys of orders are written first. Spark spreads the lines of the best-selling
+    product over many tasks only where neither side of the join is grouped right before it.
+    """
+    known = keys.distinct()
+    if keys.columns != ["order_id"]:
+        known = cut_lineage(known)
+    return known.withColumn(flag, F.lit(True))
+
+
 def _table_violations(shop: Shop, table: str, key: str) -> DataFrame:
     """The failed rules of one table, from a single scan of it."""
     rows = shop.table(table)
@@ -75,11 +87,13 @@ def _table_violations(shop: Shop, table: str, key: str) -> DataFrame:
     rows = rows.select(key, *[column for column, _, _ in references if column != key],
                        *[fault.alias(f"_fault{i}") for i, fault in enumerate(faults.values())])
     for column, other, other_key in references:
-        known = shop.table(other).select(F.col(other_key).alias(column)).distinct()
-        rows = rows.join(known.withColumn("_known", F.lit(True)), column, "left")
+        known = _known(shop.table(other).select(F.col(other_key).alias(column)), "_known")
+        rows = rows.join(known, column, "left")
         rows = rows.withColumn(f"_fault{len(names)}", F.col("_known").isNull()).drop("_known")
         names.append((column, "foreign_key"))
-    checked = rows.groupBy(key).agg(
+    # Keys hardly repeat, so rows are moved to their keys at once: to group them before
+    # that as well would only take memory.
+    checked = rows.repartition(key).groupBy(key).agg(
         (F.count(F.lit(1)) > 1).alias("_repeated"),
         *[F.bool_or(f"_fault{i}").alias(f"_fault{i}") for i in range(len(names))])
     failed = [F.when(F.col("_repeated"), F.struct(F.lit(key).alias("column_name"),
@@ -116,8 +130,8 @@ def refuse_rows(shop: Shop) -> tuple[Shop, dict[str, DataFrame]]:
         columns, missing = rows.columns, F.lit(False)
         for name, column, other, other_key in FOREIGN_KEYS:
             if name == table:
-                known = accepted[other].select(F.col(other_key).alias(column)).distinct()
-                rows = rows.join(known.withColumn(f"_{other}", F.lit(True)), column, "left")
+                known = _known(accepted[other].select(F.col(other_key).alias(column)), f"_{other}")
+                rows = rows.join(known, column, "left")
                 missing = missing | F.col(f"_{other}").isNull()
         faulty = reduce(Column.__or__, _value_faults(table).values(), F.lit(False))
         judged = cut_lineage(rows.select(
@@ -137,8 +151,8 @@ def item_line_reasons(lines: DataFrame, orders: DataFrame, products: DataFrame)
     Existence of the order and product is found by left joins against the
     key columns only (each key at most once, so no row is multiplied).
     """
-    order_keys = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
-    product_keys = products.select("product_id").distinct().withColumn("_has_product", F.lit(True))
+    order_keys = _known(orders.select("order_id"), "_has_order")
+    product_keys = _known(products.select("product_id"), "_has_product")
     checked = (lines.join(order_keys, "order_id", "left")
                .join(product_keys, "product_id", "left"))
     reason = (F.when(F.col("_has_order").isNull(), F.lit("unknown_order"))

@@ -123,3 +123,26 @@ def test_a_batch_of_new_parts_meets_no_earlier_rows(spark, monkeypatch):
         merge_batch(kept, "a", batch, ["id"], 0)
     merge_batch(kept, "a", spark.createDataFrame([(2, 7, 2), (3, 8, 3)], batch.schema), ["id"], 1)
     assert sorted(kept.read("a").select("id", "n").collect()) == [(1, 5), (2, 7), (3, 8)]
+
+
+def test_lines_of_one_product_are_checked_by_several_tasks(spark, small_dir, no_small_tables):
+    shop = load(spark, small_dir)
+    best = shop.products.first().product_id
+    lines = spark.range(0, 200_000, 1, 8).select(
+        F.col("id").alias("order_item_id"), F.col("id").alias("order_id"),
+        F.when(F.col("id") != 7, best).otherwise(-1).alias("product_id"),
+        F.lit("a").alias("product_name"), F.lit(1).cast("decimal(10,2)").alias("price"), F.lit(1).alias("quantity"))
+    sizes = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    found = quality.violations(shop.replace(order_items=lines)).where("column_name = 'product_id'")
+    reasons = quality.item_line_reasons(lines, lines.select("order_id"), shop.products).where("reason is not null")
+    before = {key: spark.conf.get(key) for key in sizes}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        assert [row.row_id for row in found.collect() if row.table_name == "order_items"] == [7]
+        assert [row.order_item_id for row in reasons.collect()] == [7]
+        assert "skew=true" in _plan(found) and "skew=true" in _plan(reasons)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
